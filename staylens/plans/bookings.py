@@ -13,7 +13,7 @@ from staylens.functions.measures import commission, money_sum, ratio
 from staylens.operators import kpis, star
 from staylens.operators.cleaning import CLEAN_COLUMNS
 from staylens.operators.nights import stay_nights as expand_nights
-from staylens.plans.star_schema import Star
+from staylens.plans.star_schema import Star, star_sql
 from staylens.session import new_run_folder
 from staylens.sources.sinks import write_curated
 
@@ -199,3 +199,147 @@ def top_properties_by_city(spark: SparkSession, root: str, k: int = 3) -> DataFr
                   .filter(F.col("position") <= k)
                   .select("city", F.col("position").cast("int").alias("position"),
                           "property_id", "realized_revenue"))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+CLEAN_BOOKINGS_SQL = star_sql("SELECT * FROM clean")
+
+BOOKING_REJECTS_SQL = star_sql("""
+SELECT booking_id, reasons, raw_status, updated_at FROM checked WHERE len(reasons) > 0
+""")
+
+INCREMENTAL_MONTH_RELOAD_SQL = star_sql("""
+SELECT booking_id, property_id, room_id, check_in_date, status, booked_amount, realized_amount,
+       updated_at
+FROM clean
+""")
+
+STAY_NIGHTS_SQL = star_sql("""
+SELECT booking_id, CAST(night_no AS INTEGER) AS night_no, stay_date, property_id, room_id,
+       nightly_amount
+FROM nights_all WHERE status = 'stayed'
+""")
+
+ENRICH_BOOKINGS_SQL = star_sql("""
+SELECT c.booking_id, c.property_id, h.property_name, h.category, h.city, r.room_class,
+       c.channel, c.channel_type, c.commission_rate, c.check_in_date,
+       date_trunc('month', c.check_in_date)::DATE AS month_start,
+       (c.check_in_date - CAST(dayofweek(c.check_in_date) AS INTEGER)) AS week_start,
+       CASE WHEN dayofweek(c.check_in_date) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
+       CAST(date_diff('day', c.booking_date, c.check_in_date) AS INTEGER) AS lead_days,
+       c.status, c.booked_amount, c.realized_amount
+FROM clean_ch c
+LEFT JOIN hotels_c h USING (property_id)
+LEFT JOIN (SELECT upper(trim(room_id)) AS room_id, room_class FROM room_types) r USING (room_id)
+""")
+
+BOOKING_SUMMARY_SQL = star_sql("""
+SELECT property_id, count(*) AS bookings,
+       count(*) FILTER (WHERE status = 'stayed') AS stayed,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'no_show') AS no_show,
+       count(DISTINCT guest_id) AS distinct_guests,
+       avg(nights) AS avg_nights,
+       avg(date_diff('day', booking_date, check_in_date)) AS avg_lead_days
+FROM clean GROUP BY property_id
+""")
+
+REVENUE_SUMMARY_SQL = star_sql("""
+SELECT h.city, CAST(sum(c.booked_amount) AS DECIMAL(28, 2)) AS booked_revenue,
+       CAST(sum(c.realized_amount) AS DECIMAL(28, 2)) AS realized_revenue,
+       CAST(sum(c.realized_amount) AS DOUBLE)
+         / nullif(CAST((SELECT sum(realized_amount) FROM clean) AS DOUBLE), 0) AS realized_share
+FROM clean c LEFT JOIN hotels_c h USING (property_id) GROUP BY h.city
+""")
+
+CANCELLATION_RATE_SQL = star_sql("""
+SELECT channel, date_trunc('month', check_in_date)::DATE AS month_start, count(*) AS bookings,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'no_show') AS no_show,
+       CAST(count(*) FILTER (WHERE status = 'cancelled') AS DOUBLE) / count(*) AS cancellation_rate,
+       CAST(count(*) FILTER (WHERE status = 'no_show') AS DOUBLE) / count(*) AS no_show_rate
+FROM clean GROUP BY 1, 2
+""")
+
+REVENUE_REALIZATION_SQL = star_sql("""
+SELECT property_id, CAST(sum(booked_amount) AS DECIMAL(28, 2)) AS booked_revenue,
+       CAST(sum(realized_amount) AS DECIMAL(28, 2)) AS realized_revenue,
+       CAST(sum(realized_amount) AS DOUBLE) / nullif(CAST(sum(booked_amount) AS DOUBLE), 0)
+         AS realization
+FROM clean GROUP BY property_id
+""")
+
+REVENUE_LEAKAGE_SQL = star_sql("""
+per AS (
+  SELECT h.property_name, c.status, c.booked_amount, c.realized_amount,
+         CAST(round(c.realized_amount * c.commission_rate, 2) AS DECIMAL(18, 2)) AS fee
+  FROM clean_ch c LEFT JOIN hotels_c h USING (property_id)
+),
+wide AS (
+  SELECT property_name,
+    sum(CASE WHEN status = 'cancelled' THEN booked_amount - realized_amount ELSE 0 END) AS cancellation,
+    sum(CASE WHEN status = 'no_show' THEN booked_amount - realized_amount ELSE 0 END) AS no_show,
+    sum(CASE WHEN status = 'stayed' THEN booked_amount - realized_amount ELSE 0 END) AS discount,
+    sum(fee) AS commission,
+    sum(realized_amount - fee) AS net_revenue
+  FROM per GROUP BY property_name
+)
+SELECT property_name, cause, CAST(amount AS DECIMAL(28, 2)) AS amount FROM wide
+UNPIVOT (amount FOR cause IN (cancellation, no_show, discount, commission, net_revenue))
+""")
+
+CHANNEL_MIX_SQL = star_sql("""
+agg AS (
+  SELECT h.city, c.channel_type, count(*) AS bookings,
+         CAST(sum(c.realized_amount) AS DECIMAL(28, 2)) AS realized_revenue
+  FROM clean_ch c LEFT JOIN hotels_c h USING (property_id) GROUP BY 1, 2
+)
+SELECT city, channel_type, bookings, realized_revenue,
+       CAST(bookings AS DOUBLE) / nullif(sum(bookings) OVER (PARTITION BY city), 0) AS booking_share,
+       CAST(realized_revenue AS DOUBLE)
+         / nullif(CAST(sum(realized_revenue) OVER (PARTITION BY city) AS DOUBLE), 0) AS revenue_share
+FROM agg
+""")
+
+COMMISSION_COST_SQL = star_sql("""
+per AS (
+  SELECT channel, realized_amount,
+         CAST(round(realized_amount * commission_rate, 2) AS DECIMAL(18, 2)) AS fee
+  FROM clean_ch
+)
+SELECT channel, CAST(sum(realized_amount) AS DECIMAL(28, 2)) AS realized_revenue,
+       CAST(sum(fee) AS DECIMAL(28, 2)) AS commission,
+       CAST(sum(realized_amount) - sum(fee) AS DECIMAL(28, 2)) AS net_revenue,
+       CAST(sum(fee) AS DOUBLE) / nullif(CAST(sum(realized_amount) AS DOUBLE), 0) AS effective_rate
+FROM per GROUP BY channel
+""")
+
+SERVICE_RATING_SQL = star_sql("""
+SELECT property_id, count(*) AS stays, count(rating) AS rated,
+       avg(rating) AS mean_rating, CAST(count(rating) AS DOUBLE) / count(*) AS rated_share
+FROM clean WHERE status = 'stayed' GROUP BY property_id
+""")
+
+MONTHLY_REVENUE_CHANGE_SQL = star_sql("""
+agg AS (
+  SELECT property_id, date_trunc('month', check_in_date)::DATE AS month_start,
+         CAST(sum(realized_amount) AS DECIMAL(28, 2)) AS realized_revenue
+  FROM clean GROUP BY 1, 2
+)
+SELECT a.property_id, a.month_start, a.realized_revenue, p.realized_revenue AS prev_revenue,
+       CAST(a.realized_revenue - p.realized_revenue AS DOUBLE)
+         / nullif(CAST(p.realized_revenue AS DOUBLE), 0) AS change_ratio
+FROM agg a LEFT JOIN agg p
+  ON p.property_id = a.property_id AND p.month_start = (a.month_start - INTERVAL 1 MONTH)::DATE
+""")
+
+TOP_PROPERTIES_BY_CITY_SQL = star_sql("""
+per AS (
+  SELECT h.city, c.property_id, CAST(sum(c.realized_amount) AS DECIMAL(28, 2)) AS realized_revenue
+  FROM clean c LEFT JOIN hotels_c h USING (property_id) GROUP BY 1, 2
+)
+SELECT city, CAST(position AS INTEGER) AS position, property_id, realized_revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY realized_revenue DESC, property_id)
+    AS position FROM per)
+WHERE position <= 3
+""")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.measures import ratio
 from staylens.operators import kpis
-from staylens.plans.star_schema import Star
+from staylens.plans.star_schema import Star, star_sql
 
 
 def city_month_occupancy(spark: SparkSession, root: str) -> DataFrame:
@@ -49,3 +49,50 @@ def overbooking_report(spark: SparkSession, root: str) -> DataFrame:
     return (d.filter(F.col("occupied") > F.col("capacity"))
              .select("property_id", "room_id", "stay_date", "capacity", "occupied",
                      (F.col("occupied") - F.col("capacity")).alias("excess")))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+CITY_MONTH_OCCUPANCY_SQL = star_sql("""
+SELECT h.city, date_trunc('month', d.stay_date)::DATE AS month_start,
+       CAST(sum(d.occupied) AS BIGINT) AS occupied, CAST(sum(d.capacity) AS BIGINT) AS available,
+       CAST(sum(d.occupied) AS DOUBLE) / nullif(sum(d.capacity), 0) AS occupancy
+FROM daily d LEFT JOIN hotels_c h USING (property_id)
+GROUP BY 1, 2
+""")
+
+UNUSED_CAPACITY_SQL = star_sql("""
+SELECT property_id, CAST(sum(capacity) AS BIGINT) AS available,
+       CAST(sum(occupied) AS BIGINT) AS occupied,
+       CAST(sum(greatest(capacity - occupied, 0)) AS BIGINT) AS unsold,
+       count(*) FILTER (WHERE capacity > 0 AND occupied = 0) AS empty_rows,
+       count(*) FILTER (WHERE occupied > capacity) AS overbooked_rows
+FROM daily GROUP BY property_id
+""")
+
+RATE_METRICS_SQL = star_sql("""
+SELECT property_id, date_trunc('month', stay_date)::DATE AS month_start,
+       CAST(sum(room_revenue) AS DECIMAL(28, 2)) AS room_revenue,
+       CAST(sum(occupied) AS BIGINT) AS occupied, CAST(sum(capacity) AS BIGINT) AS available,
+       CAST(sum(room_revenue) AS DOUBLE) / nullif(sum(occupied), 0) AS adr,
+       CAST(sum(room_revenue) AS DOUBLE) / nullif(sum(capacity), 0) AS revpar
+FROM daily GROUP BY 1, 2
+""")
+
+DAY_TYPE_COMPARISON_SQL = star_sql("""
+SELECT property_id,
+  CAST(sum(occupied) FILTER (WHERE dayofweek(stay_date) NOT IN (0, 6)) AS DOUBLE)
+    / nullif(sum(capacity) FILTER (WHERE dayofweek(stay_date) NOT IN (0, 6)), 0) AS weekday_occupancy,
+  CAST(sum(occupied) FILTER (WHERE dayofweek(stay_date) IN (0, 6)) AS DOUBLE)
+    / nullif(sum(capacity) FILTER (WHERE dayofweek(stay_date) IN (0, 6)), 0) AS weekend_occupancy,
+  CAST(sum(room_revenue) FILTER (WHERE dayofweek(stay_date) NOT IN (0, 6)) AS DOUBLE)
+    / nullif(sum(occupied) FILTER (WHERE dayofweek(stay_date) NOT IN (0, 6)), 0) AS weekday_adr,
+  CAST(sum(room_revenue) FILTER (WHERE dayofweek(stay_date) IN (0, 6)) AS DOUBLE)
+    / nullif(sum(occupied) FILTER (WHERE dayofweek(stay_date) IN (0, 6)), 0) AS weekend_adr
+FROM daily GROUP BY property_id
+""")
+
+OVERBOOKING_REPORT_SQL = star_sql("""
+SELECT property_id, room_id, stay_date, capacity, occupied,
+       CAST(occupied - capacity AS BIGINT) AS excess
+FROM daily WHERE occupied > capacity
+""")

@@ -84,3 +84,101 @@ class Star:
                 .agg(F.sum("occupied").cast("long").alias("occupied"),
                      F.sum("capacity").cast("long").alias("available"),
                      F.sum("room_revenue").cast("decimal(28,2)").alias("room_revenue")))
+
+
+# Reference SQL (DuckDB dialect) for the cleaned star schema over the raw
+# tables registered under their own names.  Query modules append a final
+# SELECT to these common table expressions to state what a job returns.
+STAR_SCHEMA_CTES = """
+latest AS (
+  SELECT * FROM bookings
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC) = 1
+),
+versions AS (
+  SELECT booking_id, property_id, upper(trim(room_id)) AS room_id, guest_id, booking_date,
+         check_in_date, check_out_date,
+         CAST(date_diff('day', check_in_date, check_out_date) AS INTEGER) AS nights,
+         lower(trim(channel)) AS channel,
+         CASE WHEN regexp_replace(lower(trim(status)), '[ -]', '_', 'g') = 'canceled'
+              THEN 'cancelled'
+              ELSE regexp_replace(lower(trim(status)), '[ -]', '_', 'g') END AS status,
+         status AS raw_status, rating, booked_amount, realized_amount, updated_at
+  FROM latest
+),
+checked AS (
+  SELECT v.*, list_sort(list_filter([
+    CASE WHEN v.status IS NULL OR v.status NOT IN ('stayed', 'cancelled', 'no_show')
+         THEN 'unknown_status' END,
+    CASE WHEN v.property_id NOT IN (SELECT property_id FROM hotels) THEN 'unknown_property' END,
+    CASE WHEN v.room_id IS NULL OR v.room_id NOT IN (SELECT upper(trim(room_id)) FROM room_types)
+         THEN 'unknown_room' END,
+    CASE WHEN v.channel IS NULL OR v.channel NOT IN (SELECT lower(trim(channel)) FROM channels)
+         THEN 'unknown_channel' END,
+    CASE WHEN v.check_out_date IS NULL OR v.nights < 1 OR v.nights > 365 THEN 'bad_stay' END,
+    CASE WHEN v.booking_date > v.check_in_date THEN 'booked_after_check_in' END,
+    CASE WHEN v.rating IS NOT NULL AND (v.rating < 1 OR v.rating > 5) THEN 'bad_rating' END,
+    CASE WHEN v.booked_amount IS NULL OR v.realized_amount IS NULL OR v.realized_amount < 0
+              OR v.realized_amount > v.booked_amount THEN 'bad_amount' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM versions v
+),
+clean AS (
+  SELECT booking_id, property_id, room_id, guest_id, booking_date, check_in_date, check_out_date,
+         nights, channel, status, rating, booked_amount, realized_amount, updated_at
+  FROM checked WHERE len(reasons) = 0
+),
+chan AS (
+  SELECT lower(trim(channel)) AS channel, channel_type, commission_rate FROM channels
+),
+clean_ch AS (
+  SELECT c.*, ch.channel_type, ch.commission_rate FROM clean c LEFT JOIN chan ch USING (channel)
+),
+hotels_t AS (
+  SELECT property_id, trim(property_name) AS property_name,
+         CASE WHEN category IS NULL THEN NULL
+              ELSE upper(substr(trim(category), 1, 1)) || lower(substr(trim(category), 2)) END
+           AS category,
+         trim(city) AS spelling, lower(trim(city)) AS city_key, opened_on
+  FROM hotels
+),
+city_canon AS (
+  SELECT city_key, spelling AS city
+  FROM (SELECT city_key, spelling, count(*) AS n FROM hotels_t GROUP BY city_key, spelling)
+  QUALIFY row_number() OVER (PARTITION BY city_key ORDER BY n DESC, spelling) = 1
+),
+hotels_c AS (
+  SELECT h.property_id, h.property_name, h.category, c.city, h.opened_on
+  FROM hotels_t h LEFT JOIN city_canon c USING (city_key)
+),
+inv AS (
+  SELECT property_id, room_id, stay_date, max(capacity) AS capacity FROM inventory
+  WHERE capacity IS NOT NULL AND capacity >= 0 GROUP BY property_id, room_id, stay_date
+),
+nights_all AS (
+  SELECT booking_id, property_id, room_id, booking_date, status, night_no,
+         check_in_date + CAST(night_no AS INTEGER) AS stay_date,
+         CAST(CAST(cents // nights + CASE WHEN night_no < cents % nights THEN 1 ELSE 0 END
+                   AS DECIMAL(18, 2)) * 0.01 AS DECIMAL(18, 2)) AS nightly_amount
+  FROM (SELECT *, CAST(realized_amount * 100 AS BIGINT) AS cents,
+               unnest(range(0, nights)) AS night_no FROM clean)
+),
+sold AS (
+  SELECT property_id, room_id, stay_date, count(*) AS occupied, sum(nightly_amount) AS room_revenue
+  FROM nights_all WHERE status = 'stayed' GROUP BY property_id, room_id, stay_date
+),
+daily AS (
+  SELECT i.property_id, i.room_id, i.stay_date, i.capacity,
+         CAST(coalesce(s.occupied, 0) AS BIGINT) AS occupied,
+         CAST(coalesce(s.room_revenue, 0) AS DECIMAL(28, 2)) AS room_revenue,
+         coalesce(s.occupied, 0) > i.capacity AS overbooked
+  FROM inv i LEFT JOIN sold s USING (property_id, room_id, stay_date)
+)
+"""
+
+
+def star_sql(tail: str) -> str:
+    """A full reference query: the star schema CTEs, then ``tail``.  ``tail``
+    is a final SELECT, or further CTEs (``name AS (...), ...``) and then one."""
+    tail = tail.strip()
+    joiner = "\n" if tail.lower().startswith("select") else ",\n"
+    return "WITH " + STAR_SCHEMA_CTES.strip() + joiner + tail
