@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.measures import ratio
 from staylens.operators import actions
-from staylens.plans.star_schema import Star
+from staylens.plans.star_schema import Star, star_sql
 
 
 def _direct(s: Star) -> DataFrame:
@@ -19,10 +19,11 @@ def _loyalty(s: Star, as_of: str = "2024-09-01", min_stays: int = 2) -> DataFram
 
 
 def _service(s: Star) -> DataFrame:
-    nights = (s.daily.groupBy("property_id")
-              .agg(F.sum("room_revenue").alias("room_revenue"), F.sum("capacity").alias("capacity"))
-              .filter(F.col("capacity") > 0))
-    chain_revpar = nights.agg(ratio(F.sum("room_revenue"), F.sum("capacity"))).scalar()
+    all_nights = (s.daily.groupBy("property_id")
+                  .agg(F.sum("room_revenue").alias("room_revenue"),
+                       F.sum("capacity").alias("capacity")))
+    chain_revpar = all_nights.agg(ratio(F.sum("room_revenue"), F.sum("capacity"))).scalar()
+    nights = all_nights.filter(F.col("capacity") > 0)
     rated = (s.clean.filter((F.col("status") == "stayed") & F.col("rating").isNotNull())
              .groupBy("property_id")
              .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rated")))
@@ -80,3 +81,82 @@ def action_list(spark: SparkSession, root: str, min_stays: int = 2) -> DataFrame
         actions.as_actions(_low_demand(s), "city_marketing", "city", "city",
                            "occupancy", "occupancy", F.col("chain_occupancy")),
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+_TARGET_CTES = """
+per_ota AS (
+  SELECT property_id, count(*) AS bookings,
+         count(*) FILTER (WHERE channel_type = 'ota') AS ota_bookings,
+         sum(CASE WHEN channel_type = 'ota'
+                  THEN CAST(round(realized_amount * commission_rate, 2) AS DECIMAL(18, 2)) END)
+           AS ota_commission
+  FROM clean_ch GROUP BY 1
+),
+direct_t AS (
+  SELECT property_id, bookings, ota_bookings, CAST(ota_bookings AS DOUBLE) / bookings AS ota_share,
+         (SELECT CAST(sum(ota_bookings) AS DOUBLE) / sum(bookings) FROM per_ota) AS chain_ota_share,
+         CAST(coalesce(ota_commission, 0) AS DECIMAL(28, 2)) AS ota_commission
+  FROM per_ota
+  WHERE CAST(ota_bookings AS DOUBLE) / bookings
+        > (SELECT CAST(sum(ota_bookings) AS DOUBLE) / sum(bookings) FROM per_ota)
+),
+loyalty_t AS (
+  SELECT guest_id, count(*) AS stays, count(*) FILTER (WHERE channel_type = 'ota') AS ota_stays,
+         CAST(sum(realized_amount) AS DECIMAL(28, 2)) AS spend,
+         max(check_out_date) AS last_check_out,
+         CAST(date_diff('day', max(check_out_date), DATE '2024-09-01') AS INTEGER) AS recency_days
+  FROM clean_ch
+  WHERE status = 'stayed' AND guest_id IS NOT NULL AND check_out_date <= DATE '2024-09-01'
+  GROUP BY guest_id
+  HAVING count(*) >= 2 AND 2 * count(*) FILTER (WHERE channel_type = 'ota') >= count(*)
+),
+pn AS (SELECT property_id, sum(room_revenue) AS rev, sum(capacity) AS cap FROM daily GROUP BY 1),
+pr AS (
+  SELECT property_id, avg(rating) AS mean_rating FROM clean
+  WHERE status = 'stayed' AND rating IS NOT NULL GROUP BY 1
+),
+service_t AS (
+  SELECT pn.property_id, CAST(pn.rev AS DOUBLE) / pn.cap AS revpar,
+         (SELECT CAST(sum(rev) AS DOUBLE) / nullif(sum(cap), 0) FROM pn) AS chain_revpar,
+         pr.mean_rating,
+         (SELECT avg(rating) FROM clean WHERE status = 'stayed' AND rating IS NOT NULL)
+           AS chain_rating
+  FROM pn JOIN pr USING (property_id)
+  WHERE pn.cap > 0
+),
+service_f AS (
+  SELECT * FROM service_t WHERE revpar < chain_revpar AND mean_rating < chain_rating
+),
+pc AS (
+  SELECT h.city, sum(d.occupied) AS occ, sum(d.capacity) AS cap,
+         sum(greatest(d.capacity - d.occupied, 0)) AS unsold
+  FROM daily d LEFT JOIN hotels_c h USING (property_id) GROUP BY 1
+),
+city_t AS (
+  SELECT city, CAST(occ AS DOUBLE) / nullif(cap, 0) AS occupancy,
+         (SELECT CAST(sum(occ) AS DOUBLE) / nullif(sum(cap), 0) FROM pc) AS chain_occupancy,
+         CAST(unsold AS BIGINT) AS unsold
+  FROM pc
+),
+city_f AS (SELECT * FROM city_t WHERE occupancy < chain_occupancy)
+"""
+
+DIRECT_BOOKING_TARGETS_SQL = star_sql(_TARGET_CTES + "SELECT * FROM direct_t")
+LOYALTY_CANDIDATES_SQL = star_sql(_TARGET_CTES + "SELECT * FROM loyalty_t")
+SERVICE_TARGETS_SQL = star_sql(_TARGET_CTES + "SELECT * FROM service_f")
+LOW_DEMAND_CITIES_SQL = star_sql(_TARGET_CTES + "SELECT * FROM city_f")
+ACTION_LIST_SQL = star_sql(_TARGET_CTES + """
+SELECT 'strengthen_direct' AS action, 'property' AS entity_type,
+       CAST(property_id AS VARCHAR) AS entity_id, 'ota_share' AS metric,
+       CAST(ota_share AS DOUBLE) AS value, CAST(chain_ota_share AS DOUBLE) AS benchmark
+FROM direct_t
+UNION ALL
+SELECT 'loyalty_offer', 'guest', CAST(guest_id AS VARCHAR), 'stays', CAST(stays AS DOUBLE), 2.0
+FROM loyalty_t
+UNION ALL
+SELECT 'improve_service', 'property', CAST(property_id AS VARCHAR), 'revpar', revpar, chain_revpar
+FROM service_f
+UNION ALL
+SELECT 'city_marketing', 'city', city, 'occupancy', occupancy, chain_occupancy FROM city_f
+""")

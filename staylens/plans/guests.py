@@ -55,7 +55,7 @@ def approx_nightly_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     s = Star(spark, root)
     stays = (s.clean.filter(F.col("status") == "stayed")
              .withColumn("nightly_price",
-                         (F.col("realized_amount") / F.col("nights")).cast("double")))
+                         F.col("realized_amount").cast("double") / F.col("nights")))
     stays = s.with_hotel(stays, "city")
     return approx.approx_quantiles(stays, ["city", "room_id"], "nightly_price",
                                    (0.25, 0.5, 0.75), ("p25", "p50", "p75"), "stays")
