@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import dates
 from staylens.operators import approx, guests
-from staylens.plans.star_schema import Star
+from staylens.plans.star_schema import Star, star_sql
 
 
 def guest_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +59,64 @@ def approx_nightly_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     stays = s.with_hotel(stays, "city")
     return approx.approx_quantiles(stays, ["city", "room_id"], "nightly_price",
                                    (0.25, 0.5, 0.75), ("p25", "p50", "p75"), "stays")
+
+
+# Reference SQL (DuckDB) stating what each exact job returns.
+GUEST_REPEAT_RATE_SQL = star_sql("""
+pg AS (
+  SELECT property_id, guest_id, count(*) AS n FROM clean
+  WHERE status = 'stayed' AND guest_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT property_id, count(*) AS guests, count(*) FILTER (WHERE n >= 2) AS repeat_guests,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM pg GROUP BY 1
+""")
+
+LEAD_TIME_DISTRIBUTION_SQL = star_sql("""
+lb AS (
+  SELECT channel_type,
+         CASE WHEN l = 0 THEN '0' WHEN l <= 7 THEN '1-7' WHEN l <= 30 THEN '8-30'
+              WHEN l <= 90 THEN '31-90' ELSE '91+' END AS bucket
+  FROM (SELECT channel_type, date_diff('day', booking_date, check_in_date) AS l FROM clean_ch)
+)
+SELECT channel_type, bucket, count(*) AS bookings,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY channel_type) AS share
+FROM lb GROUP BY 1, 2
+""")
+
+LENGTH_OF_STAY_DISTRIBUTION_SQL = star_sql("""
+SELECT room_id, nights, count(*) AS stays, CAST(count(*) * nights AS BIGINT) AS room_nights
+FROM clean WHERE status = 'stayed' GROUP BY 1, 2
+""")
+
+GUEST_COHORT_RETENTION_SQL = star_sql("""
+gm AS (
+  SELECT DISTINCT guest_id, date_trunc('month', check_in_date)::DATE AS m FROM clean
+  WHERE status = 'stayed' AND guest_id IS NOT NULL
+),
+f AS (SELECT guest_id, min(m) AS cohort FROM gm GROUP BY 1),
+sz AS (SELECT cohort, count(*) AS guests FROM f GROUP BY 1),
+grid AS (
+  SELECT cohort, guests,
+         unnest(range(0, date_diff('month', cohort, (SELECT max(m) FROM gm)) + 1)) AS months_after
+  FROM sz
+),
+act AS (
+  SELECT f.cohort, date_diff('month', f.cohort, gm.m) AS months_after, count(*) AS retained
+  FROM gm JOIN f USING (guest_id) GROUP BY 1, 2
+)
+SELECT g.cohort AS cohort_month, CAST(g.months_after AS INTEGER) AS months_after, g.guests,
+       CAST(coalesce(a.retained, 0) AS BIGINT) AS retained,
+       CAST(coalesce(a.retained, 0) AS DOUBLE) / g.guests AS retention
+FROM grid g LEFT JOIN act a ON a.cohort = g.cohort AND a.months_after = g.months_after
+""")
+
+BOOKING_PACE_CURVE_SQL = star_sql("""
+pl AS (SELECT property_id, date_diff('day', booking_date, check_in_date) AS l FROM clean),
+tot AS (SELECT property_id, count(*) AS total FROM pl GROUP BY 1),
+grid AS (SELECT property_id, total, unnest(range(0, 121)) AS d FROM tot)
+SELECT g.property_id, CAST(g.d AS INTEGER) AS days_before, count(pl.l) AS on_books,
+       CAST(count(pl.l) AS DOUBLE) / g.total AS share
+FROM grid g LEFT JOIN pl ON pl.property_id = g.property_id AND pl.l >= g.d
+GROUP BY g.property_id, g.d, g.total
+""")
