@@ -33,14 +33,13 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
     """One row per ``key``: the row with the greatest ``order_col``.
 
     Rows tied on ``order_col`` must be exact copies, so any of them may win.
-    This is one hash-partitioned aggregation with a map-side partial step, so
-    copies of a row collapse before the shuffle however many there are.
+    This is one hash-partitioned aggregation of a struct led by ``order_col``,
+    with a map-side partial step, so copies of a row collapse before the
+    shuffle however many there are.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    keep = [c for c in (keep or df.columns) if c not in keys]
-    if order_col not in keep:
-        keep = [order_col] + keep
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*keep), order_col).alias("_v"))
+    rest = [c for c in (keep or df.columns) if c not in keys and c != order_col]
+    latest = df.groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
@@ -71,7 +70,9 @@ def latest_versions(bookings: DataFrame) -> DataFrame:
 
 
 def _known(df: DataFrame, keys: DataFrame, col: str, flag: str, small: bool) -> DataFrame:
-    keys = keys.dropna().distinct().withColumn(flag, F.lit(True))
+    """Left join a membership flag; dimension keys are unique, so the row
+    count is unchanged."""
+    keys = keys.dropna().withColumn(flag, F.lit(True))
     if small:
         keys = F.broadcast(keys)
     return df.join(keys, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -56,14 +57,14 @@ def booking_features(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-           for c in CATEGORICAL]
+    idx = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                         handleInvalid="keep")]
     ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                         outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL],
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                            maxIter=100)
+                            maxIter=50)
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
 
@@ -84,9 +85,14 @@ def fit_and_score(features: DataFrame, train_until: str, score_from: str,
     train = features.filter(day <= F.to_date(F.lit(train_until)))
     scored_set = features.filter(day.between(F.to_date(F.lit(score_from)),
                                              F.to_date(F.lit(score_to))))
-    model = propensity_pipeline().fit(train)
-    pred = model.transform(scored_set).withColumn(
-        "p_cancel", vector_to_array("probability")[1])
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = propensity_pipeline().fit(train)
+    finally:
+        train.unpersist()
+    pred = (model.transform(scored_set)
+            .withColumn("p_cancel", vector_to_array("probability")[1])
+            .persist(StorageLevel.MEMORY_AND_DISK))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(pred)
     stats = pred.agg(F.avg("p_cancel"), F.avg("label")).first()

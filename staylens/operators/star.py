@@ -60,7 +60,7 @@ def orphan_keys(versions: DataFrame, hotels: DataFrame, room_types: DataFrame,
     checks = [
         ("property", F.col("property_id").cast("string"),
          versions.select("booking_id", "property_id")
-         .join(hotels.select("property_id").distinct(), "property_id", "left_anti")),
+         .join(hotels.select("property_id"), "property_id", "left_anti")),
         ("room", F.col("room_id"),
          versions.select("booking_id", "room_id")
          .join(room_dim(room_types).select("room_id"), "room_id", "left_anti")),

@@ -60,7 +60,7 @@ def loyalty_candidates(spark: SparkSession, root: str, as_of: str = "2024-09-01"
 
 def service_targets(spark: SparkSession, root: str) -> DataFrame:
     """Properties below the chain on both RevPAR and guest rating."""
-    return _service(Star(spark, root))
+    return _service(Star(spark, root).staged("clean"))
 
 
 def low_demand_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +70,7 @@ def low_demand_cities(spark: SparkSession, root: str) -> DataFrame:
 
 def action_list(spark: SparkSession, root: str, min_stays: int = 2) -> DataFrame:
     """All recommended actions in one list."""
-    s = Star(spark, root)
+    s = Star(spark, root).staged("clean", "daily")
     return actions.action_list(
         actions.as_actions(_direct(s), "strengthen_direct", "property", "property_id",
                            "ota_share", "ota_share", F.col("chain_ota_share")),

@@ -81,11 +81,14 @@ def incremental_month_reload(spark: SparkSession, root: str, month: str = "2024-
     """Write curated bookings in full, then reload one check-in month
     ``reruns`` times; the table must come out equal to a single full load."""
     path = new_run_folder(spark, "incremental") + "/bookings"
-    clean = Star(spark, root).clean
-    store_bookings(clean, path)
-    first = dates.month_start(F.col("check_in_date")) == F.to_date(F.lit(month))
-    for _ in range(reruns):
-        store_bookings(Star(spark, root).clean.filter(first), path)
+    clean = Star(spark, root).clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store_bookings(clean, path)
+        in_month = dates.month_start(F.col("check_in_date")) == F.to_date(F.lit(month))
+        for _ in range(reruns):
+            store_bookings(clean.filter(in_month), path)
+    finally:
+        clean.unpersist()
     return spark.read.parquet(path).select(*INCREMENTAL_COLUMNS)
 
 

@@ -22,7 +22,7 @@ def cancellation_propensity(spark: SparkSession, root: str, train_until: str = T
     share) are written beside it.
     """
     out = new_run_folder(spark, "cancellation_model")
-    s = Star(spark, root)
+    s = Star(spark, root).staged("clean")
     feats = booking_features(s.clean_with_channels(), s.hotels)
     result = fit_and_score(feats, train_until, score_from, score_to)
     result.model.write().overwrite().save(f"{out}/model")
@@ -33,4 +33,5 @@ def cancellation_propensity(spark: SparkSession, root: str, train_until: str = T
     ).write.mode("overwrite").parquet(f"{out}/validation")
     scores_path = f"{out}/scores"
     result.scores.write.mode("overwrite").parquet(scores_path)
+    result.scores.unpersist()
     return spark.read.parquet(scores_path)

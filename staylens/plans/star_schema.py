@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions import dates
 from staylens.operators import cleaning, star
 from staylens.operators.calendar import parse_calendar
+from staylens.session import new_run_folder
 from staylens.sources.tables import RawTables, load_raw
 
 
@@ -69,6 +70,22 @@ class Star:
     def inventory(self) -> DataFrame:
         return cleaning.dedupe_inventory(self.raw.inventory)
 
+    def staged(self, *names: str) -> "Star":
+        """Store the named tables (``clean``, ``daily``) once as Parquet in a
+        fresh folder under the checkpoint root and read them back.
+
+        Jobs that use a table several times then scan the stored copy, with
+        column pruning, instead of rebuilding it from the raw change log in
+        every branch; the write also cuts the lineage, so a lost executor
+        never replays the whole cleaning.
+        """
+        folder = new_run_folder(self.spark, "staged")
+        for name in names:
+            path = f"{folder}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = self.spark.read.parquet(path)
+        return self
+
     def clean_with_channels(self) -> DataFrame:
         """Clean bookings with ``channel_type`` and ``commission_rate``."""
         return star.with_channels(self.clean, self.raw.channels)

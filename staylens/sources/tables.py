@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,23 +61,31 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType,
     return df.cache()
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The raw extracts of one data folder, each scanned with its schema."""
+    """The raw extracts of one data folder, each scanned with its schema on
+    first use, so a job lists only the files of the tables it reads."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self._spark, self._root, self._fmt = spark, root, fmt
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._root, name, self._fmt)
+        return self._tables[name]
 
-    hotels: DataFrame
-    room_types: DataFrame
-    channels: DataFrame
-    calendar_days: DataFrame
-    rate_cards: DataFrame
-    inventory: DataFrame
-    bookings: DataFrame
+    hotels = property(lambda self: self.table("hotels"))
+    room_types = property(lambda self: self.table("room_types"))
+    channels = property(lambda self: self.table("channels"))
+    calendar_days = property(lambda self: self.table("calendar_days"))
+    rate_cards = property(lambda self: self.table("rate_cards"))
+    inventory = property(lambda self: self.table("inventory"))
+    bookings = property(lambda self: self.table("bookings"))
 
 
 def load_raw(spark: SparkSession, root: str, fmt: str = "parquet") -> RawTables:
-    """Scan every raw table below ``root``."""
-    return RawTables(**{name: read_table(spark, root, name, fmt)
-                        for name in schemas.RAW_TABLES})
+    """The raw tables below ``root``, scanned lazily."""
+    return RawTables(spark, root, fmt)
 
 
 def has_corrupt(df: DataFrame) -> bool:
