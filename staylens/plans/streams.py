@@ -16,10 +16,11 @@ UPSERT_COLUMNS = ["booking_id", "property_id", "room_id", "check_in_date", "chec
                   "is_valid"]
 
 
-def ingest_current_state(spark: SparkSession, source: str, out: str, file_glob: str | None,
+def ingest_current_state(spark: SparkSession, root: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the change log under ``source`` into the keyed table at ``out``
-    (resuming from its checkpoint) and return the current state."""
+    """Stream the booking change log of ``root`` into the keyed table at
+    ``out`` (resuming from its checkpoint) and return the current state."""
+    source, file_glob = changelog.table_source(spark, root, "bookings")
     stream = changelog.read_booking_stream(spark, source, file_glob, max_files_per_trigger)
     changelog.run_to_end(changelog.latest_state(stream), f"{out}/table", f"{out}/checkpoint")
     return changelog.read_current_state(spark, f"{out}/table")
@@ -37,7 +38,7 @@ def booking_stream_upsert(spark: SparkSession, root: str, out: str | None = None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Current-state table, one row per reservation, kept by a stream."""
     out = out or new_run_folder(spark, "booking_stream")
-    state = ingest_current_state(spark, root, out, "bookings.parquet", max_files_per_trigger)
+    state = ingest_current_state(spark, root, out, max_files_per_trigger)
     return with_validity(spark, root, state)
 
 
@@ -63,16 +64,16 @@ def stream_rooms_on_books(spark: SparkSession, root: str, out: str | None = None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Live count of reserved rooms per property, room type and night."""
     out = out or new_run_folder(spark, "rooms_on_books")
-    state = ingest_current_state(spark, root, out, "bookings.parquet", max_files_per_trigger)
+    state = ingest_current_state(spark, root, out, max_files_per_trigger)
     return rooms_on_books(state)
 
 
 def stream_status_changes_daily(spark: SparkSession, root: str, out: str | None = None,
-                                max_files_per_trigger: int | None = None,
-                                file_glob: str | None = "bookings.parquet") -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Booking status changes per UTC day, channel and status."""
     out = out or new_run_folder(spark, "status_changes")
-    stream = changelog.read_booking_stream(spark, root, file_glob, max_files_per_trigger)
+    source, file_glob = changelog.table_source(spark, root, "bookings")
+    stream = changelog.read_booking_stream(spark, source, file_glob, max_files_per_trigger)
     changelog.run_to_end(changelog.daily_status_changes(stream), f"{out}/table",
                          f"{out}/checkpoint")
     return changelog.read_daily_changes(spark, f"{out}/table")

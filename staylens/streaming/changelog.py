@@ -25,6 +25,31 @@ STATE_COLUMNS = ["property_id", "room_id", "guest_id", "booking_date", "check_in
                  "realized_amount", "updated_at"]
 
 
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop(spark, path)
+    return bool(fs.exists(p))
+
+
+def table_source(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """Where to stream ``table`` of the data folder ``root`` from.
+
+    A table stored as a folder of Parquet parts (as Spark writes it) is
+    streamed from that folder, so new part files are picked up as they land;
+    a table stored as one file is streamed from ``root`` filtered to it.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    p, fs = _hadoop(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path, None
+    return root, f"{table}.parquet"
+
+
 def read_booking_stream(spark: SparkSession, path: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The booking change log under ``path`` as a stream, with its schema."""
@@ -89,7 +114,10 @@ def run_to_end(df: DataFrame, table_path: str, checkpoint: str,
 
 
 def _batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """Every stored micro-batch; none when the stream had no input at all."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table_path)
 
 

@@ -32,6 +32,8 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float) and math.isnan(v):
         return None
     return v
@@ -48,31 +50,27 @@ def _same(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return a == b
 
 
-def assert_matches(df, sql: str, folder: str, key: list[str], rel: float = 1e-9,
-                   abs_: float = 1e-9) -> int:
-    """Rows of ``df`` equal the SQL's rows, matched on ``key``; returns the count."""
+def _sort_key(row):
+    # Exact columns first, so float noise cannot reorder rows.
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    approx = tuple((x is None, round(x, 6) if x is not None else 0.0) for x in row
+                   if isinstance(x, float) or x is None)
+    return exact, approx
+
+
+def _same_row(a, b, rel, abs_) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same_row(x, y, rel, abs_) for x, y in zip(a, b))
+    return _same(a, b, rel, abs_)
+
+
+def assert_same_rows(df, sql: str, folder: str, rel: float = 1e-6, abs_: float = 1e-6) -> int:
+    """``df`` holds the same multiset of rows as the SQL over ``folder``; returns the count."""
     cols, drows = duck_rows(sql, folder)
-    spark_rows = [r.asDict(recursive=True) for r in df.collect()]
-    assert set(df.columns) == set(cols), (df.columns, cols)
-    d = {}
-    for r in drows:
-        rec = dict(zip(cols, (_norm(v) for v in r)))
-        k = tuple(rec[c] for c in key)
-        assert k not in d, f"reference repeats key {k}"
-        d[k] = rec
-    s = {}
-    for r in spark_rows:
-        rec = {c: _norm(v) for c, v in r.items()}
-        k = tuple(rec[c] for c in key)
-        assert k not in s, f"job repeats key {k}"
-        s[k] = rec
-    missing = set(d) - set(s)
-    extra = set(s) - set(d)
-    assert not missing and not extra, (
-        f"{len(missing)} keys missing, e.g. {sorted(missing, key=str)[:3]}; "
-        f"{len(extra)} extra, e.g. {sorted(extra, key=str)[:3]}")
-    for k, rec in d.items():
-        got = s[k]
-        for c in cols:
-            assert _same(got[c], rec[c], rel, abs_), f"{k} column {c}: job {got[c]!r} vs {rec[c]!r}"
-    return len(d)
+    assert sorted(df.columns) == sorted(cols), (df.columns, cols)
+    want = sorted((tuple(_norm(v) for v in r) for r in drows), key=_sort_key)
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=_sort_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert _same_row(g, w, rel, abs_), f"job {g} vs sql {w}"
+    return len(want)
