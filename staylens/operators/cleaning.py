@@ -69,12 +69,10 @@ def latest_versions(bookings: DataFrame) -> DataFrame:
     return normalize_bookings(latest_per_key(bookings, "booking_id", "updated_at", cols))
 
 
-def _known(df: DataFrame, keys: DataFrame, col: str, flag: str, small: bool) -> DataFrame:
-    """Left join a membership flag; dimension keys are unique, so the row
+def _known(df: DataFrame, keys: DataFrame, col: str, flag: str) -> DataFrame:
+    """Left join a membership flag; the keys are made distinct, so the row
     count is unchanged."""
-    keys = keys.dropna().withColumn(flag, F.lit(True))
-    if small:
-        keys = F.broadcast(keys)
+    keys = keys.dropna().distinct().withColumn(flag, F.lit(True))
     return df.join(keys, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -82,16 +80,16 @@ def validate_bookings(versions: DataFrame, hotels: DataFrame, room_types: DataFr
                       channels: DataFrame) -> DataFrame:
     """Attach ``reasons``: the sorted codes of every rule a version fails.
 
-    Room types and channels are fixed, small tables and are broadcast.  The
-    hotel table grows with the chain, so its join is left to the planner,
-    which broadcasts it while its size is under the broadcast threshold and
-    shuffles otherwise.
+    The dimension joins carry no broadcast hint: the planner broadcasts a
+    dimension while its size is under the broadcast threshold (re-checked at
+    runtime by adaptive execution) and shuffles it otherwise, so a growing
+    hotel table never overruns executor memory.
     """
-    v = _known(versions, hotels.select("property_id"), "property_id", "_hotel", small=False)
+    v = _known(versions, hotels.select("property_id"), "property_id", "_hotel")
     v = _known(v, room_types.select(room_label(F.col("room_id")).alias("room_id")),
-               "room_id", "_room", small=True)
+               "room_id", "_room")
     v = _known(v, channels.select(channel_label(F.col("channel")).alias("channel")),
-               "channel", "_channel", small=True)
+               "channel", "_channel")
     rules: list[tuple[str, Column]] = [
         ("unknown_status", ~F.coalesce(F.col("status").isin(*FINAL_STATUSES), F.lit(False))),
         ("unknown_property", ~F.col("_hotel")),
