@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import utc_date
 from staylens.functions.labels import (FINAL_STATUSES, capitalized, channel_label,
                                        room_label, status_label)
+from staylens.operators.joins import bounded_broadcast
 
 # Columns of a curated booking, in order.
 CLEAN_COLUMNS = ["booking_id", "property_id", "room_id", "guest_id", "booking_date",
@@ -69,10 +70,13 @@ def latest_versions(bookings: DataFrame) -> DataFrame:
     return normalize_bookings(latest_per_key(bookings, "booking_id", "updated_at", cols))
 
 
-def _known(df: DataFrame, keys: DataFrame, col: str, flag: str) -> DataFrame:
+def _known(df: DataFrame, keys: DataFrame, col: str, flag: str, small: bool) -> DataFrame:
     """Left join a membership flag; the keys are made distinct, so the row
-    count is unchanged."""
+    count is unchanged.  ``small`` dimensions are broadcast after a size
+    check."""
     keys = keys.dropna().distinct().withColumn(flag, F.lit(True))
+    if small:
+        keys = bounded_broadcast(keys)
     return df.join(keys, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -80,16 +84,17 @@ def validate_bookings(versions: DataFrame, hotels: DataFrame, room_types: DataFr
                       channels: DataFrame) -> DataFrame:
     """Attach ``reasons``: the sorted codes of every rule a version fails.
 
-    The dimension joins carry no broadcast hint: the planner broadcasts a
-    dimension while its size is under the broadcast threshold (re-checked at
-    runtime by adaptive execution) and shuffles it otherwise, so a growing
-    hotel table never overruns executor memory.
+    Room types and channels have few keys, so they are broadcast after a
+    size check rather than shuffle-joined.  The hotel table grows with the
+    chain and has many keys, so its join is left to the planner, which
+    broadcasts it while it is under the broadcast threshold and shuffles it
+    otherwise.
     """
-    v = _known(versions, hotels.select("property_id"), "property_id", "_hotel")
+    v = _known(versions, hotels.select("property_id"), "property_id", "_hotel", small=False)
     v = _known(v, room_types.select(room_label(F.col("room_id")).alias("room_id")),
-               "room_id", "_room")
+               "room_id", "_room", small=True)
     v = _known(v, channels.select(channel_label(F.col("channel")).alias("channel")),
-               "channel", "_channel")
+               "channel", "_channel", small=True)
     rules: list[tuple[str, Column]] = [
         ("unknown_status", ~F.coalesce(F.col("status").isin(*FINAL_STATUSES), F.lit(False))),
         ("unknown_property", ~F.col("_hotel")),

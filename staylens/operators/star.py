@@ -11,26 +11,23 @@ from pyspark.sql import functions as F
 from staylens.functions.labels import channel_label, room_label
 from staylens.operators.calendar import with_calendar
 from staylens.operators.cleaning import dedupe_inventory
+from staylens.operators.joins import bounded_broadcast
 from staylens.operators.nights import stay_nights
 
 DAILY_KEY = ["property_id", "room_id", "stay_date"]
 
 
 def room_dim(room_types: DataFrame) -> DataFrame:
-    """Room types keyed by the normalized room id.
-
-    Joins to it carry no broadcast hint: the planner broadcasts it while its
-    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (and
-    adaptive execution re-checks with the real size) and shuffles otherwise.
-    """
-    return room_types.select(room_label(F.col("room_id")).alias("room_id"),
-                             "room_class", "max_guests")
+    """Room types keyed by the normalized room id, broadcast while its size
+    is under the checked bound."""
+    return bounded_broadcast(room_types.select(room_label(F.col("room_id")).alias("room_id"),
+                                               "room_class", "max_guests"))
 
 
 def channel_dim(channels: DataFrame) -> DataFrame:
-    """Channels keyed by the normalized code; joined like :func:`room_dim`."""
-    return channels.select(channel_label(F.col("channel")).alias("channel"),
-                           "channel_type", "commission_rate")
+    """Channels keyed by the normalized code; broadcast like :func:`room_dim`."""
+    return bounded_broadcast(channels.select(channel_label(F.col("channel")).alias("channel"),
+                                             "channel_type", "commission_rate"))
 
 
 def with_channels(bookings: DataFrame, channels: DataFrame) -> DataFrame:
@@ -127,7 +124,7 @@ def calendar_gaps(calendar: DataFrame, clean: DataFrame) -> DataFrame:
     nights = (stay_nights(clean, None).groupBy(F.col("stay_date").alias("date"))
               .agg(F.count("*").alias("n")))
     needed = span.unionByName(nights).groupBy("date").agg(F.sum("n").alias("booking_nights"))
-    return needed.join(cal, "date", "left_anti")
+    return needed.join(bounded_broadcast(cal), "date", "left_anti")
 
 
 def slice_by(daily: DataFrame, cities: Sequence[str] | None = None,
