@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm.storage import RunTables
 
-# A cut follows every third line on average.
-LINES_PER_CHUNK = 3
+# A cut follows every second line on average.
+LINES_PER_CHUNK = 2
 # A line of this many words is a passage of its own and makes its own chunk.
 PASSAGE_WORDS = 50
 
@@ -46,10 +46,19 @@ def _text_of(lines: Column, first: Column, count: Column) -> Column:
     return F.array_join(F.slice(lines, first, count), "\n")
 
 
+def _with_neighbours(copies: Column) -> Column:
+    """Repeated passages, and repeated single lines right before or after one."""
+    def touches(c: Column) -> Column:
+        return F.exists(copies, lambda p: p["passage"] & (
+            (p["first"] + p["lines"] == c["first"]) | (c["first"] + c["lines"] == p["first"])))
+    return F.filter(copies, lambda c: c["passage"] | touches(c))
+
+
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id",
                              text: str = "text", removed: str | None = "removed_lines") -> DataFrame:
     """Remove chunks of several lines, and single lines of 50 words or more, that occurred before.
 
+    A shorter line that occurred before goes only if it stands next to such a chunk.
     The first occurrence stays: the one in the smallest document id, and there the
     first.  Returns the input's columns with ``text`` shortened and ``removed``,
     the number of lines taken out (None leaves it out).  Other texts come back
@@ -62,8 +71,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, doc_id: str =
     cut = cut.select("doc", "lines", _cuts(F.col("lines")).alias("cuts"))
     found = cut.select("doc", "lines", F.explode(_chunks(F.col("lines"), F.col("cuts"))).alias("c"))
     chunks = run.store(
-        found.where("c.lines > 1 or c.alone")
-        .select("doc", "c.first", "c.lines",
+        found.select("doc", "c.first", "c.lines", (F.col("c.alone") | (F.col("c.lines") > 1)).alias("passage"),
                 F.xxhash64(_text_of(F.col("lines"), F.col("c.first"), F.col("c.lines"))).alias("hash")), "chunks")
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     suspects = run.store(chunks.join(repeated, "hash", "left_semi"), "suspects")
@@ -79,7 +87,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, doc_id: str =
                       F.max("passage").alias("high"))
                  .where("low = high").select("hash", "original"))
     copies = (suspects.join(originals, "hash").where("struct(doc, first) <> original")
-              .groupBy("doc").agg(F.collect_set(F.struct("first", "lines")).alias("copies")))
+              .groupBy("doc").agg(F.collect_set(F.struct("first", "lines", "passage")).alias("copies"))
+              .select("doc", _with_neighbours(F.col("copies")).alias("copies")).where(F.size("copies") > 0))
     wrapped = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"))
     joined = wrapped.join(copies, F.col("id") == F.col("doc"), "left")
     old = F.col("row")[text]
