@@ -13,7 +13,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     Adaptive execution re-plans joins and partition counts at runtime and
     splits skewed join partitions (one flagship property may hold a large
-    share of all bookings).  The session time zone is UTC so that dates taken
+    share of all bookings).  Streaming state is kept on disk.  The session time zone is UTC so that dates taken
     from instants do not depend on the machine.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -24,6 +24,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

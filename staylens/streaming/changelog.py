@@ -79,15 +79,16 @@ def latest_state(stream: DataFrame) -> DataFrame:
              .select("booking_id", "v.*"))
 
 
-def daily_status_changes(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
+def daily_status_changes(stream: DataFrame) -> DataFrame:
     """Running count of distinct versions per UTC day, channel and status.
 
-    Copies of a version are dropped across micro-batches while the watermark
-    keeps their key in state.
+    Copies of a version are dropped across micro-batches.  There is no
+    watermark: files need not arrive in the order of ``updated_at``, and a
+    version that comes late must still count.  The state therefore keeps every
+    version's key, on disk where the session uses the RocksDB state store.
     """
     s = normalize_labels(stream.select("booking_id", "updated_at", "channel", "status"))
-    return (s.withWatermark("updated_at", watermark)
-             .dropDuplicates(["booking_id", "updated_at"])
+    return (s.dropDuplicates(["booking_id", "updated_at"])
              .groupBy(F.window("updated_at", "1 day").alias("w"), "channel", "status")
              .agg(F.count("*").alias("changes"))
              .select(F.col("w.start").alias("window_start"), "channel", "status", "changes"))

@@ -91,3 +91,18 @@ def test_status_changes_counted_once_per_version(spark, tmp_path):
     assert got == {("2022-07-02", "direct_web", "confirmed"): 1,
                    ("2022-07-10", "ota_a", "stayed"): 1,
                    ("2022-07-20", "direct_web", "cancelled"): 1}
+
+
+def test_status_changes_count_rows_that_arrive_late(spark, tmp_path):
+    # One file for each batch, and the newest version comes first.
+    rows = [booking(f"b{n}", 1, "STD", 1, "2022-07-01", "2022-07-29", "2022-08-01", "ota_a",
+                    "stayed", 4, 100, 100, updated=f"2022-{month}-10T09:00:00")
+            for n, month in enumerate(("12", "07", "09", "08"))]
+    folder = fixtures.write_folder(spark, str(tmp_path / "data"), bookings=rows[:1])
+    out = str(tmp_path / "out")
+    for row in rows[1:]:
+        streams.stream_status_changes_daily(spark, folder, out=out)
+        _append_bookings(spark, folder, [row])
+    daily = streams.stream_status_changes_daily(spark, folder, out=out)
+    assert {r.day.isoformat()[5:7]: r.changes for r in daily.collect()} == {
+        "12": 1, "07": 1, "09": 1, "08": 1}
