@@ -28,6 +28,6 @@ def to_cents(amount: Column) -> Column:
 def cents_share(total_cents: Column, parts: Column, index: Column) -> Column:
     """Share ``index`` (0-based) of ``total_cents`` split into ``parts`` whole
     cents as evenly as possible; the earliest parts take the extra cents."""
-    base = F.floor(total_cents / parts)
+    base = F.call_function("div", total_cents, parts)
     extra = total_cents - base * parts
     return base + F.when(index < extra, 1).otherwise(0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import utc_date
 from staylens.functions.labels import (FINAL_STATUSES, capitalized, channel_label,
                                        room_label, status_label)
-from staylens.operators.joins import bounded_broadcast
+from staylens.operators.joins import bounded_broadcast, spread_join
 
 # Columns of a curated booking, in order.
 CLEAN_COLUMNS = ["booking_id", "property_id", "room_id", "guest_id", "booking_date",
@@ -73,11 +73,13 @@ def latest_versions(bookings: DataFrame) -> DataFrame:
 def _known(df: DataFrame, keys: DataFrame, col: str, flag: str, small: bool) -> DataFrame:
     """Left join a membership flag; the keys are made distinct, so the row
     count is unchanged.  ``small`` dimensions are broadcast after a size
-    check."""
+    check; the others are joined with each key's bookings split into parts."""
     keys = keys.dropna().distinct().withColumn(flag, F.lit(True))
     if small:
-        keys = bounded_broadcast(keys)
-    return df.join(keys, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        joined = df.join(bounded_broadcast(keys), col, "left")
+    else:
+        joined = spread_join(df, keys, col, "booking_id")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def validate_bookings(versions: DataFrame, hotels: DataFrame, room_types: DataFrame,
@@ -86,9 +88,8 @@ def validate_bookings(versions: DataFrame, hotels: DataFrame, room_types: DataFr
 
     Room types and channels have few keys, so they are broadcast after a
     size check rather than shuffle-joined.  The hotel table grows with the
-    chain and has many keys, so its join is left to the planner, which
-    broadcasts it while it is under the broadcast threshold and shuffles it
-    otherwise.
+    chain and has many keys, so the planner decides how to join it; if it
+    shuffles, the flagship property's bookings are split over several tasks.
     """
     v = _known(versions, hotels.select("property_id"), "property_id", "_hotel", small=False)
     v = _known(v, room_types.select(room_label(F.col("room_id")).alias("room_id")),

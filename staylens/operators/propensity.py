@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.joins import spread_join
+
 CATEGORICAL = ["room_id", "channel", "channel_type", "city", "category", "check_in_dow"]
 NUMERIC = ["lead_days", "nights", "log_nightly_price", "prior_bookings", "has_guest"]
 
@@ -40,7 +42,7 @@ def prior_bookings(bookings: DataFrame) -> DataFrame:
 
 def booking_features(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Model features of clean bookings with channel attributes attached."""
-    b = bookings.join(hotels.select("property_id", "city", "category"), "property_id", "left")
+    b = spread_join(bookings, hotels.select("property_id", "city", "category"), "property_id", "booking_id")
     b = b.join(prior_bookings(bookings), ["guest_id", "booking_date"], "left")
     nightly = F.col("booked_amount").cast("double") / F.col("nights")
     return b.select(
@@ -80,7 +82,9 @@ class PropensityResult:
 def fit_and_score(features: DataFrame, train_until: str, score_from: str,
                   score_to: str) -> PropensityResult:
     """Fit on check-ins up to ``train_until`` and score check-ins in
-    [``score_from``, ``score_to``]; report area under ROC and calibration."""
+    [``score_from``, ``score_to``]; report area under ROC and calibration.
+
+    ``scores`` of the result is cached; unpersist it when done."""
     day = F.col("check_in_date")
     train = features.filter(day <= F.to_date(F.lit(train_until)))
     scored_set = features.filter(day.between(F.to_date(F.lit(score_from)),
@@ -96,5 +100,5 @@ def fit_and_score(features: DataFrame, train_until: str, score_from: str,
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(pred)
     stats = pred.agg(F.avg("p_cancel"), F.avg("label")).first()
-    return PropensityResult(model, pred.select("booking_id", "p_cancel"), auc,
+    return PropensityResult(model, pred, auc,
                             float(stats[0] or 0.0), float(stats[1] or 0.0))

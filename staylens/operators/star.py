@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens.functions.labels import channel_label, room_label
 from staylens.operators.calendar import with_calendar
 from staylens.operators.cleaning import dedupe_inventory
-from staylens.operators.joins import bounded_broadcast
+from staylens.operators.joins import bounded_broadcast, spread_join
 from staylens.operators.nights import stay_nights
 
 DAILY_KEY = ["property_id", "room_id", "stay_date"]
@@ -43,7 +43,7 @@ def enrich_bookings(clean: DataFrame, hotels: DataFrame, room_types: DataFrame,
     than joined from a calendar table.
     """
     h = hotels.select("property_id", "property_name", "category", "city")
-    b = (clean.join(h, "property_id", "left")
+    b = (spread_join(clean, h, "property_id", "booking_id")
               .join(room_dim(room_types).select("room_id", "room_class"), "room_id", "left")
               .join(channel_dim(channels), "channel", "left"))
     b = with_calendar(b, "check_in_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import dates
 from staylens.operators import approx, guests
+from staylens.operators.joins import spread_join
 from staylens.plans.star_schema import Star, star_sql
 
 
@@ -56,7 +57,7 @@ def approx_nightly_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     stays = (s.clean.filter(F.col("status") == "stayed")
              .withColumn("nightly_price",
                          F.col("realized_amount").cast("double") / F.col("nights")))
-    stays = s.with_hotel(stays, "city")
+    stays = spread_join(stays, s.hotels.select("property_id", "city"), "property_id", "booking_id")
     return approx.approx_quantiles(stays, ["city", "room_id"], "nightly_price",
                                    (0.25, 0.5, 0.75), ("p25", "p50", "p75"), "stays")
 

@@ -23,7 +23,8 @@ def cancellation_propensity(spark: SparkSession, root: str, train_until: str = T
     """
     out = new_run_folder(spark, "cancellation_model")
     s = Star(spark, root).staged("clean")
-    feats = booking_features(s.clean_with_channels(), s.hotels)
+    booking_features(s.clean_with_channels(), s.hotels).write.mode("overwrite").parquet(f"{out}/features")
+    feats = spark.read.parquet(f"{out}/features")
     result = fit_and_score(feats, train_until, score_from, score_to)
     result.model.write().overwrite().save(f"{out}/model")
     spark.createDataFrame(
@@ -32,6 +33,6 @@ def cancellation_propensity(spark: SparkSession, root: str, train_until: str = T
         "mean_p_cancel double, actual_share double",
     ).write.mode("overwrite").parquet(f"{out}/validation")
     scores_path = f"{out}/scores"
-    result.scores.write.mode("overwrite").parquet(scores_path)
+    result.scores.select("booking_id", "p_cancel").write.mode("overwrite").parquet(scores_path)
     result.scores.unpersist()
     return spark.read.parquet(scores_path)

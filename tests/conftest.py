@@ -21,7 +21,10 @@ def spark():
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="staylens-ckpt-"))
+        # The folder cannot be set on a running session, so start it anew.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir",
+                                 tempfile.mkdtemp(prefix="staylens-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
