@@ -10,7 +10,7 @@
    from the region's most crowded spot.  The candidates grow with the number of
    documents, however large a region is, and a large group of near copies links
    through its hubs instead of through all its pairs.
-3. Signatures drop candidates that are far from similar enough; the rest are
+3. A few bits of the signatures drop candidates that are far from similar enough; the rest are
    confirmed on the full shingle sets.
 4. Confirmed links are joined into components.
 """
@@ -31,12 +31,12 @@ from staylens.llm.workers import ship_package
 
 TREES, DEPTH = 16, 8
 # Documents that share fewer leading values than this are not compared in an order.
-LEAST_DEPTH = 3
+LEAST_DEPTH = 4
 SIGNATURE = TREES * DEPTH
-# The signature estimates similarity with a standard error below 0.045; a candidate
-# is dropped only if it lies this far below the threshold.
+# Two bits of each signature value estimate similarity with a standard error of about
+# 0.04; a candidate is dropped only if it lies this far below the threshold.
 MARGIN = 0.2
-SKETCH = "n_shingles long, set_high long, set_low long, regions array<long>, signature binary"
+SKETCH = "n_shingles long, set_high long, set_low long, regions array<long>, signature binary, bits binary"
 
 _CONSTANTS = textspans.mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _FLIPS, _FACTORS = _CONSTANTS[:SIGNATURE], _CONSTANTS[SIGNATURE:] | np.uint64(1)
@@ -72,42 +72,50 @@ def _sketcher(size: int):
                 n[present] = counts
                 digest = np.zeros((2, len(texts)), np.int64)
                 signature = np.full(len(texts), None, object)
-                regions = np.full(len(texts), None, object)
+                regions, bits = np.full(len(texts), None, object), np.full(len(texts), None, object)
                 if len(h):
                     for k in range(2):
                         digest[k, present] = np.add.reduceat(
                             textspans.mix(h + np.uint64(k + 1)), starts).view(np.int64)
                     found = _signatures(h, starts)
                     signature[present] = [row.tobytes() for row in found]
+                    bits[present] = [row.tobytes() for row in _low_bits(found)]
                     first = np.ascontiguousarray(_prefixes(found)[:, :, 0])
                     for at, row in zip(present, first):
                         regions[at] = row
                 rows.append(pa.StructArray.from_arrays(
                     [pa.array(n), pa.array(digest[0]), pa.array(digest[1]),
-                     pa.array(regions, pa.list_(pa.int64())), pa.array(signature, pa.binary())],
-                    names=["n_shingles", "set_high", "set_low", "regions", "signature"]))
+                     pa.array(regions, pa.list_(pa.int64())), pa.array(signature, pa.binary()),
+                     pa.array(bits, pa.binary())],
+                    names=["n_shingles", "set_high", "set_low", "regions", "signature", "bits"]))
             yield pa.concat_arrays(rows) if rows else pa.array([], pa.struct(
                 [("n_shingles", pa.int64()), ("set_high", pa.int64()), ("set_low", pa.int64()),
-                 ("regions", pa.list_(pa.int64())), ("signature", pa.binary())]))
+                 ("regions", pa.list_(pa.int64())), ("signature", pa.binary()), ("bits", pa.binary())]))
     return F.arrow_udf(sketch, SKETCH)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, SIGNATURE)
+def _low_bits(signatures: np.ndarray) -> np.ndarray:
+    """The two lowest bits of every signature value, packed."""
+    return np.packbits(np.stack([signatures & 1, (signatures >> 1) & 1], axis=1).astype(bool).reshape(
+        len(signatures), -1), axis=1)
 
 
-def _deeper_keys(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Prefix keys of one order of each signature."""
-    for signature, tree in columns:
-        keys = _prefixes(_matrix(signature))
-        chosen = keys[np.arange(len(keys)), tree.to_numpy()]
-        yield pa.ListArray.from_arrays(
-            pa.array(np.arange(0, chosen.size + 1, chosen.shape[1]), pa.int32()), pa.array(chosen.ravel()))
+def _order_keys(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Prefix keys of each signature, one list for each order."""
+    for column in columns:
+        keys = _prefixes(np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, SIGNATURE))
+        n, trees, depths = keys.shape
+        inner = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, depths), pa.int32()),
+                                         pa.array(keys.ravel()))
+        yield pa.ListArray.from_arrays(pa.array(np.arange(0, n * trees + 1, trees), pa.int32()), inner)
 
 
 def _estimates(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Estimated similarities: of unequal values, one in four agrees in two bits by chance."""
     for one, other in columns:
-        yield pa.array((_matrix(one) == _matrix(other)).mean(1))
+        a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, SIGNATURE // 4) for c in (one, other))
+        differing = np.unpackbits((a ^ b)[:, :SIGNATURE // 8] | (a ^ b)[:, SIGNATURE // 8:], axis=1).mean(1)
+        yield pa.array(1 - differing * 4 / 3)
 
 
 def _confirmer(size: int, percent: int):
@@ -137,10 +145,11 @@ def _confirmer(size: int, percent: int):
 
 def _candidates(run: RunTables, classes: DataFrame) -> DataFrame:
     """Pairs (a, hub) of documents that share a region of some order."""
-    leaves = classes.select("doc", "signature", F.posexplode("regions").alias("tree", "region"))
+    leaves = classes.select("doc", F.explode("regions").alias("region"))
     shared = leaves.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
-    keys = F.arrow_udf(_deeper_keys, "array<long>")("signature", "tree")
-    live = run.store(leaves.join(shared, "region", "left_semi").select("doc", keys.alias("keys")), "live")
+    company = leaves.join(shared, "region", "left_semi").select("doc").distinct()
+    keys = F.arrow_udf(_order_keys, "array<array<long>>")("signature")
+    live = run.store(classes.join(company, "doc", "left_semi").select("doc", F.explode(keys).alias("keys")), "live")
     spot = F.element_at("keys", -1)
     crowd = live.groupBy(spot.alias("spot")).agg(F.count("*").alias("crowd")).where("crowd > 1")
     regions = (live.withColumn("spot", spot).join(crowd, "spot", "left")
@@ -173,11 +182,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     classes = (sketches.where("n_shingles > 0").join(groups.select(F.col("least").alias("doc")), "doc", "left_semi")
                .select("doc", "regions", "signature"))
     pairs = run.store(_candidates(run, classes), "pairs")
-    signature = sketches.select("doc", "signature")
+    bits = sketches.select("doc", "bits")
     close = F.arrow_udf(_estimates, "double")("one", "other") >= similarity_percent / 100 - MARGIN
     likely = run.store(
-        pairs.join(signature.select(F.col("doc").alias("a"), F.col("signature").alias("one")), "a")
-        .join(signature.select(F.col("doc").alias("b"), F.col("signature").alias("other")), "b")
+        pairs.join(bits.select(F.col("doc").alias("a"), F.col("bits").alias("one")), "a")
+        .join(bits.select(F.col("doc").alias("b"), F.col("bits").alias("other")), "b")
         .where(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "likely")
     ends = likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = docs.join(ends, "doc", "left_semi")
