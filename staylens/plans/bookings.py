@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,21 +39,13 @@ def curate_bookings(spark: SparkSession, root: str, out: str | None = None) -> C
     """Validate the change log and store the curated bookings and the
     quarantine of rejected latest versions side by side.
 
-    The validated versions feed two writes, so they are persisted for the
-    duration of the job (spilling to disk when memory is short).
+    The validated versions feed two writes, so they are stored first.
     """
     out = out or new_run_folder(spark, "curated")
     paths = CuratedPaths(f"{out}/bookings", f"{out}/booking_rejects")
-    s = Star(spark, root)
-    validated = s.validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = validated.filter(F.size("reasons") == 0).select(*CLEAN_COLUMNS)
-        rejects = (validated.filter(F.size("reasons") > 0)
-                   .select("booking_id", "reasons", "raw_status", "updated_at"))
-        store_bookings(clean, paths.bookings)
-        rejects.write.mode("overwrite").parquet(paths.rejects)
-    finally:
-        validated.unpersist()
+    s = Star(spark, root).staged("validated")
+    store_bookings(s.clean, paths.bookings)
+    s.rejects.write.mode("overwrite").parquet(paths.rejects)
     return paths
 
 
@@ -81,14 +72,11 @@ def incremental_month_reload(spark: SparkSession, root: str, month: str = "2024-
     """Write curated bookings in full, then reload one check-in month
     ``reruns`` times; the table must come out equal to a single full load."""
     path = new_run_folder(spark, "incremental") + "/bookings"
-    clean = Star(spark, root).clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store_bookings(clean, path)
-        in_month = dates.month_start(F.col("check_in_date")) == F.to_date(F.lit(month))
-        for _ in range(reruns):
-            store_bookings(clean.filter(in_month), path)
-    finally:
-        clean.unpersist()
+    clean = Star(spark, root).staged("clean").clean
+    store_bookings(clean, path)
+    in_month = dates.month_start(F.col("check_in_date")) == F.to_date(F.lit(month))
+    for _ in range(reruns):
+        store_bookings(clean.filter(in_month), path)
     return spark.read.parquet(path).select(*INCREMENTAL_COLUMNS)
 
 

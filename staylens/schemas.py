@@ -67,6 +67,37 @@ BOOKINGS = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+GROUP_BLOCKS = T.StructType([
+    T.StructField("block_id", T.LongType()),
+    T.StructField("property_id", T.LongType()),
+    T.StructField("group_kind", T.StringType()),
+    T.StructField("first_night", T.DateType()),
+    T.StructField("last_night", T.DateType()),
+    T.StructField("rooms_held", T.IntegerType()),
+    T.StructField("release_date", T.DateType()),
+])
+
+GROUP_MEMBERS = T.StructType([
+    T.StructField("booking_id", T.StringType()),
+    T.StructField("block_id", T.LongType()),
+])
+
+MARKET_NIGHTS = T.StructType([
+    T.StructField("competitor_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("stay_date", T.DateType()),
+    T.StructField("capacity", T.IntegerType()),
+    T.StructField("rooms_sold", T.IntegerType()),
+    T.StructField("lowest_rate", MONEY),
+])
+
+DESK_LINES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
 RAW_TABLES = {
     "hotels": HOTELS,
     "room_types": ROOM_TYPES,
@@ -75,4 +106,8 @@ RAW_TABLES = {
     "rate_cards": RATE_CARDS,
     "inventory": INVENTORY,
     "bookings": BOOKINGS,
+    "group_blocks": GROUP_BLOCKS,
+    "group_members": GROUP_MEMBERS,
+    "market_nights": MARKET_NIGHTS,
+    "desk_lines": DESK_LINES,
 }

@@ -1,7 +1,8 @@
 """Typed scans of raw extracts, and sinks for curated tables and marts."""
 
-from staylens.sources.tables import read_table, read_csv_checked, RawTables, load_raw
+from staylens.sources.tables import (RawTables, load_raw, quarantine_malformed,
+                                      read_csv_checked, read_table)
 from staylens.sources.sinks import write_curated, publish_mart, register_views
 
-__all__ = ["read_table", "read_csv_checked", "RawTables", "load_raw",
+__all__ = ["read_table", "read_csv_checked", "quarantine_malformed", "RawTables", "load_raw",
            "write_curated", "publish_mart", "register_views"]

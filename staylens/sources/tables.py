@@ -27,38 +27,56 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType,
-                     renames: dict[str, str] | None = None) -> DataFrame:
-    """Typed CSV scan that checks the header and keeps malformed lines.
-
-    The header must name the schema's columns in order (after ``renames`` maps
-    source names such as ``week no`` to column names); swapped or unknown
-    columns fail the read.  Lines that do not fit the schema keep their text in
-    ``_corrupt_record`` and nulls elsewhere, so validation can reject them.
-    The result is cached at full width: Spark parses only the columns a query
-    needs, and a narrow query would otherwise hide malformed lines.
-    """
+def _scan_csv(spark: SparkSession, path: str, schema: T.StructType,
+              renames: dict[str, str] | None, mode: str) -> DataFrame:
+    """CSV scan under the schema's names; every file must have the first file's header."""
     renames = renames or {}
     header = spark.read.text(path).limit(1).collect()
     if not header:
         raise ValueError(f"{path} is empty")
-    names = [renames.get(n.strip(), n.strip()) for n in header[0][0].split(",")]
-    expected = [f.name for f in schema.fields]
+    typed = header[0][0].split(",")
+    names = [renames.get(n.strip(), n.strip()) for n in typed]
+    expected = schema.fieldNames()
     if names != expected:
         raise ValueError(f"{path}: header {names} does not match {expected}")
-    source_schema = T.StructType(
-        [T.StructField(n, f.dataType, True) for n, f in
-         zip([n.strip() for n in header[0][0].split(",")], schema.fields)]
-        + [T.StructField(CORRUPT, T.StringType(), True)])
-    df = (spark.read.schema(source_schema)
-          .option("header", True)
-          .option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT)
-          .csv(path))
-    for src, dst in zip(source_schema.fieldNames()[:-1], expected):
-        if src != dst:
-            df = df.withColumnRenamed(src, dst)
-    return df.cache()
+    source = T.StructType([T.StructField(n, f.dataType) for n, f in zip(typed, schema.fields)])
+    if mode == "PERMISSIVE":
+        source, expected = source.add(CORRUPT, T.StringType()), [*expected, CORRUPT]
+    # Without column pruning every field is parsed, also in a job that needs only a few,
+    # so a line is malformed in all jobs or in none.
+    return (spark.read.schema(source)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("columnPruning", False)
+            .option("mode", mode)
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .csv(path).toDF(*expected))
+
+
+def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType,
+                     renames: dict[str, str] | None = None) -> DataFrame:
+    """Typed CSV scan of the well-formed lines, with checked headers.
+
+    The header must name the schema's columns in order (after ``renames`` maps
+    source names such as ``week no`` to column names).  In a folder of parts, one
+    with another header fails the read.  Lines that do not fit the schema are
+    left out; :func:`quarantine_malformed` stores them.
+    """
+    return _scan_csv(spark, path, schema, renames, "DROPMALFORMED")
+
+
+def quarantine_malformed(spark: SparkSession, path: str, schema: T.StructType, target: str,
+                         renames: dict[str, str] | None = None) -> DataFrame:
+    """Add the lines that do not fit the schema to the Parquet table ``target``.
+
+    Returns that table: the schema's first column, where it could be read, and
+    ``line``, the text as received.
+    """
+    key = schema.fieldNames()[0]
+    (_scan_csv(spark, path, schema, renames, "PERMISSIVE")
+     .where(F.col(CORRUPT).isNotNull()).select(key, F.col(CORRUPT).alias("line"))
+     .write.mode("append").parquet(target))
+    return spark.read.parquet(target)
 
 
 class RawTables:
@@ -87,13 +105,3 @@ def load_raw(spark: SparkSession, root: str, fmt: str = "parquet") -> RawTables:
     """The raw tables below ``root``, scanned lazily."""
     return RawTables(spark, root, fmt)
 
-
-def has_corrupt(df: DataFrame) -> bool:
-    return CORRUPT in df.columns
-
-
-def corrupt_flag(df: DataFrame):
-    """Column that is true for lines the CSV reader could not parse."""
-    if has_corrupt(df):
-        return F.col(CORRUPT).isNotNull()
-    return F.lit(False)

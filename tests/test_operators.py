@@ -12,7 +12,7 @@ from staylens import schemas
 from staylens.functions.labels import standardize_labels, status_label
 from staylens.operators import cleaning, forecast, pricing, star, trends
 from staylens.operators.calendar import build_calendar, parse_calendar
-from staylens.sources.tables import read_csv_checked
+from staylens.sources.tables import quarantine_malformed, read_csv_checked, read_table
 from tests import fixtures
 
 D = dt.date.fromisoformat
@@ -60,9 +60,10 @@ def test_csv_header_check_and_malformed_lines(spark, scratch):
     with open(good, "w") as f:
         f.write("room_id,room_class,max_guests\nSTD,Standard,2\nDLX,Deluxe,2,extra\n")
     df = read_csv_checked(spark, good, schemas.ROOM_TYPES)
-    rows = {r.room_id: r for r in df.collect()}
-    assert rows["STD"]["_corrupt_record"] is None
-    assert rows["DLX"]["_corrupt_record"] is not None
+    assert [r.room_id for r in df.select("room_id").collect()] == ["STD"]
+    assert df.count() == 1
+    stored = quarantine_malformed(spark, good, schemas.ROOM_TYPES, os.path.join(scratch, "bad"))
+    assert [tuple(r) for r in stored.collect()] == [("DLX", "DLX,Deluxe,2,extra")]
     swapped = os.path.join(scratch, "swapped.csv")
     with open(swapped, "w") as f:
         f.write("room_class,room_id,max_guests\nStandard,STD,2\n")
@@ -70,6 +71,27 @@ def test_csv_header_check_and_malformed_lines(spark, scratch):
         read_csv_checked(spark, swapped, schemas.ROOM_TYPES)
 
 
+def test_malformed_booking_lines_are_no_clean_bookings(spark, scratch):
+    names = ",".join(schemas.BOOKINGS.fieldNames())
+    # Made-up reservations: a sound one, one with two fields too many, one with a word as rating.
+    line = "{},1,STD,1,2022-07-01,2022-07-29,2022-08-01,ota_a,stayed,{},100.00,100.00,,2022-08-05T10:00:00Z{}"
+    with open(os.path.join(scratch, "bookings.csv"), "w") as f:
+        f.write("\n".join([names, line.format("b1", 4, ""), line.format("b2", 4, ",x,y"), line.format("b3", "four", "")]))
+    bookings = read_table(spark, scratch, "bookings", "csv")
+    clean = cleaning.clean_bookings(bookings, *_dims(spark))
+    assert [r.booking_id for r in clean.select("booking_id").collect()] == ["b1"]
+
+
+def test_csv_part_with_other_column_order_fails(spark, scratch):
+    os.mkdir(os.path.join(scratch, "room_types.csv"))
+    for part, text in (("a", "room_id,room_class,max_guests\nSTD,Standard,2\n"),
+                       ("b", "room_class,room_id,max_guests\nDeluxe,DLX,2\n")):
+        with open(os.path.join(scratch, "room_types.csv", f"{part}.csv"), "w") as f:
+            f.write(text)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_table(spark, scratch, "room_types", "csv").collect()
+
+
 def _dims(spark):
     return (fixtures.frame(spark, "hotels", fixtures.HOTELS),
             fixtures.frame(spark, "room_types", fixtures.ROOM_TYPES),
