@@ -7,7 +7,8 @@ pushing filters into the scans and reusing identical shuffles).
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,31 @@ from staylens.session import new_run_folder
 from staylens.sources.tables import RawTables, load_raw
 
 
+class StoredStar(str):
+    """Folder of a stored star schema (see :mod:`staylens.plans.warehouse`).
+
+    Any job that is given one as its data folder reads the stored tables instead of
+    cleaning the raw extracts.  Jobs on versions, raw inventory or rate cards need the
+    raw folder.
+    """
+
+
+# Curated tables and the names under which they are stored.
+STORED_AS = {"clean": "bookings", "rejects": "rejects", "daily": "daily", "hotels": "hotels",
+             "calendar": "calendar"}
+MONTH = "month"
+
+
+def _curated(build: Callable[["Star"], DataFrame]) -> cached_property:
+    """A table built on first use, or read where the folder is a stored star schema."""
+    @wraps(build)
+    def table(self: "Star") -> DataFrame:
+        if isinstance(self.root, StoredStar):
+            return self.spark.read.parquet(f"{self.root}/{STORED_AS[build.__name__]}").drop(MONTH)
+        return build(self)
+    return cached_property(table)
+
+
 class Star:
     """Raw tables of ``root`` and the curated tables built from them."""
 
@@ -38,19 +64,19 @@ class Star:
         return cleaning.validate_bookings(self.versions, self.raw.hotels,
                                           self.raw.room_types, self.raw.channels)
 
-    @cached_property
+    @_curated
     def clean(self) -> DataFrame:
         return cleaning.split_valid(self.validated)[0]
 
-    @cached_property
+    @_curated
     def rejects(self) -> DataFrame:
         return cleaning.split_valid(self.validated)[1]
 
-    @cached_property
+    @_curated
     def hotels(self) -> DataFrame:
         return cleaning.curate_hotels(self.raw.hotels)
 
-    @cached_property
+    @_curated
     def calendar(self) -> DataFrame:
         return parse_calendar(self.raw.calendar_days)
 
@@ -62,7 +88,7 @@ class Star:
     def channels(self) -> DataFrame:
         return star.channel_dim(self.raw.channels)
 
-    @cached_property
+    @_curated
     def daily(self) -> DataFrame:
         return star.daily_performance(self.clean, self.raw.inventory)
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ("hotels", "room_types", "channels", "calendar_days", "rate_cards", "inventory",
-              "bookings")
+              "bookings", "group_blocks", "group_members", "market_nights")
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

@@ -82,6 +82,22 @@ CALENDAR_DAYS = [
     ("01-Aug-22", "Aug 22", "W 32", " Weekeday "),
 ]
 
+GROUP_BLOCKS = [
+    (10, 1, "tour", D("2022-07-30"), D("2022-07-31"), 3, D("2022-07-20")),
+    (11, 2, None, D("2022-07-29"), D("2022-07-29"), 1, None),
+    (12, 2, "crew", D("2022-08-02"), D("2022-08-01"), 4, D("2022-07-01")),
+]
+# b1 twice, b5 of another property, and one that no reservation has.
+GROUP_MEMBERS = [("b1", 10), ("b1", 10), ("b3", 10), ("b4", 10), ("b5", 10), ("b7", 11), ("none", 11)]
+
+# Competitor 90 twice; 91 does not report its sales on one night.
+MARKET_NIGHTS = [
+    (90, " northport", "Luxury", D("2022-07-29"), 10, 6, money(80)),
+    (90, " northport", "Luxury", D("2022-07-29"), 10, 6, money(80)),
+    (91, "Northport", "Resort", D("2022-07-30"), 5, None, money(70)),
+    (91, "Northport", "Resort", D("2022-08-01"), 5, 5, None),
+]
+
 
 def frame(spark: SparkSession, table: str, rows) -> DataFrame:
     return spark.createDataFrame(rows, schemas.RAW_TABLES[table])
@@ -91,7 +107,8 @@ def write_folder(spark: SparkSession, folder: str, **overrides) -> str:
     """Write the golden tables (or ``overrides`` of them) as a data folder."""
     tables = {"hotels": HOTELS, "room_types": ROOM_TYPES, "channels": CHANNELS,
               "calendar_days": CALENDAR_DAYS, "rate_cards": RATE_CARDS,
-              "inventory": INVENTORY, "bookings": BOOKINGS}
+              "inventory": INVENTORY, "bookings": BOOKINGS, "group_blocks": GROUP_BLOCKS,
+              "group_members": GROUP_MEMBERS, "market_nights": MARKET_NIGHTS}
     tables.update(overrides)
     for name, rows in tables.items():
         frame(spark, name, rows).coalesce(1).write.mode("overwrite").parquet(
