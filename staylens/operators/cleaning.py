@@ -34,13 +34,13 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
     """One row per ``key``: the row with the greatest ``order_col``.
 
     Rows tied on ``order_col`` must be exact copies, so any of them may win.
-    This is one hash-partitioned aggregation of a struct led by ``order_col``,
-    with a map-side partial step, so copies of a row collapse before the
-    shuffle however many there are.
+    Few rows of a change log repeat, so the rows are shuffled by key first and
+    both steps of the aggregation share one sort after that.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in (keep or df.columns) if c not in keys and c != order_col]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("_v"))
+    latest = (df.select(*keys, order_col, *rest).repartition(*keys)
+              .groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("_v")))
     return latest.select(*keys, "_v.*")
 
 
