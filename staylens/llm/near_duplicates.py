@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm import textspans
 from staylens.llm.components import connected_components
+from staylens.llm.membership import perhaps_among
 from staylens.llm.storage import RunTables
 from staylens.llm.workers import ship_package
 
@@ -188,8 +189,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
         pairs.join(bits.select(F.col("doc").alias("a"), F.col("bits").alias("one")), "a")
         .join(bits.select(F.col("doc").alias("b"), F.col("bits").alias("other")), "b")
         .where(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "likely")
-    ends = likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.join(ends, "doc", "left_semi")
+    texts = perhaps_among(docs, likely.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
     links = (likely.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("one")), "a")
              .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("other")), "b")
              .where(_confirmer(shingle_words, similarity_percent)("one", "other")).select("a", "b"))
