@@ -1,7 +1,6 @@
 """Approximate aggregates that stay cheap at chain scale.
 
-Distinct guests use mergeable HyperLogLog sketches: per-group sketches can
-be stored and unioned into coarser grains without rereading bookings.
+Distinct guests use HyperLogLog sketches, whose size does not grow with the group.
 Quantiles use Spark's Greenwald-Khanna summaries, which return values that
 occur in the data.
 """
@@ -18,18 +17,22 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 # Quantile summaries keep rank error within 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10000
-
-
-def distinct_sketch(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    """One HLL sketch of ``col`` per group (NULLs are ignored)."""
-    return df.groupBy(*by).agg(F.hll_sketch_agg(col, HLL_LG_K).alias("sketch"))
+# Up to here a sketch lists its values' hashes, and two values with one hash count once.
+LISTED = 150
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str], col: str, name: str) -> DataFrame:
-    """Estimated distinct ``col`` per group.  Small groups are counted exactly
-    by the sketch's coupon mode; the estimate is an integer count."""
-    return (distinct_sketch(df.filter(F.col(col).isNotNull()), by, col)
-            .select(*by, F.hll_sketch_estimate("sketch").cast("double").alias(name)))
+    """Estimated distinct ``col`` per group, a whole number.
+
+    Small groups are counted by two sketches over different hashes.  Either can only
+    miss values there, when two share a hash, so the larger one is the count.
+    """
+    known = df.filter(F.col(col).isNotNull()).withColumn("_again", F.xxhash64(col))
+    first, second = F.hll_sketch_estimate("_first"), F.hll_sketch_estimate("_second")
+    return (known.groupBy(*by).agg(F.hll_sketch_agg(col, HLL_LG_K).alias("_first"),
+                                   F.hll_sketch_agg("_again", HLL_LG_K).alias("_second"))
+            .select(*by, F.when(first < LISTED, F.greatest(first, second)).otherwise(first)
+                    .cast("double").alias(name)))
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], col: str,

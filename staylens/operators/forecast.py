@@ -101,11 +101,11 @@ def forecast_trend(daily: DataFrame, as_of: Cutoffs = "2024-08-17", horizon: int
 
 
 def on_books_by_lead(bookings: DataFrame, horizon: int, last_night: Column | None = None) -> DataFrame:
-    """Rooms on the books per series and night at each lead from 1 to ``horizon``.
+    """Rooms on the books per series and night, for each lead from 1 to ``horizon``.
 
-    ``on_books`` at lead L counts the bookings (any status) covering the night
-    that were made at least L days before it.  One aggregation computes all
-    leads as conditional counts; the result is unpivoted to rows.
+    Element L of the array ``on_books`` counts the bookings (any status) covering the
+    night that were made at least L days before it.  The leads stay in one row, so
+    joins meet each night once.
     """
     b = bookings
     if last_night is not None:
@@ -114,12 +114,8 @@ def on_books_by_lead(bookings: DataFrame, horizon: int, last_night: Column | Non
     lead = F.datediff("stay_date", "booking_date")
     if last_night is not None:
         nights = nights.filter(F.col("stay_date") <= last_night)
-    wide = nights.groupBy(*SERIES, "stay_date").agg(
-        *[F.count_if(lead >= L).alias(f"l{L}") for L in range(1, horizon + 1)])
-    long = wide.unpivot([*SERIES, "stay_date"], [f"l{L}" for L in range(1, horizon + 1)],
-                        "lead_col", "on_books")
-    return long.select(*SERIES, "stay_date",
-                       F.substring("lead_col", 2, 10).cast("int").alias("lead"), "on_books")
+    return nights.groupBy(*SERIES, "stay_date").agg(
+        F.array(*[F.count_if(lead >= L) for L in range(1, horizon + 1)]).alias("on_books"))
 
 
 def forecast_pickup(bookings: DataFrame, daily: DataFrame, as_of: Cutoffs = "2024-08-17",
@@ -133,19 +129,20 @@ def forecast_pickup(bookings: DataFrame, daily: DataFrame, as_of: Cutoffs = "202
     """
     last = F.date_add(F.array_max(_cutoff_array(as_of)), horizon)
     ob = on_books_by_lead(bookings, horizon, last)
+    at_lead = F.coalesce(F.element_at("on_books", F.col("lead")), F.lit(0))
     train = training_rows(daily.select(*SERIES, "stay_date", "occupied"), as_of)
     recent = recent_same_weekday(train, weeks)
     t = (targets(train.select(*SERIES, "as_of").distinct(), horizon)
          .withColumn("dow", F.dayofweek("target_date"))
          .withColumn("lead", F.datediff("target_date", "as_of")))
     booked_now = (t.join(ob.withColumnRenamed("stay_date", "target_date"),
-                         [*SERIES, "target_date", "lead"], "left")
+                         [*SERIES, "target_date"], "left")
                    .select(*SERIES, "as_of", "target_date", "dow", "lead",
-                           F.coalesce("on_books", F.lit(0)).cast("long").alias("booked_now")))
+                           at_lead.cast("long").alias("booked_now")))
     pairs = (t.join(recent, [*SERIES, "as_of", "dow"])
-              .join(ob, [*SERIES, "stay_date", "lead"], "left")
+              .join(ob, [*SERIES, "stay_date"], "left")
               .select(*SERIES, "as_of", "target_date",
-                      (F.col("occupied") - F.coalesce("on_books", F.lit(0))).alias("pickup")))
+                      (F.col("occupied") - at_lead).alias("pickup")))
     mean_pickup = pairs.groupBy(*SERIES, "as_of", "target_date").agg(F.avg("pickup").alias("mp"))
     return (booked_now.join(mean_pickup, [*SERIES, "as_of", "target_date"], "left")
             .select(*SERIES, "as_of", "target_date", "booked_now",

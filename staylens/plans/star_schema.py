@@ -92,6 +92,16 @@ class Star:
     def daily(self) -> DataFrame:
         return star.daily_performance(self.clean, self.raw.inventory)
 
+    def daily_between(self, start: str | None, end: str | None) -> DataFrame:
+        """The nightly fact from ``start`` to ``end``, built from the stays that touch
+        these dates alone.  ``None`` leaves a side open."""
+        first, last = F.lit(start or "0001-01-01").cast("date"), F.lit(end or "9999-12-31").cast("date")
+        daily = self.daily
+        if not isinstance(self.root, StoredStar):
+            touching = (F.col("check_in_date") <= last) & (F.col("check_out_date") > first)
+            daily = star.daily_performance(self.clean.filter(touching), self.raw.inventory)
+        return daily.filter(F.col("stay_date").between(first, last))
+
     @cached_property
     def inventory(self) -> DataFrame:
         return cleaning.dedupe_inventory(self.raw.inventory)
