@@ -68,6 +68,27 @@ def low_demand_cities(spark: SparkSession, root: str) -> DataFrame:
     return _low_demand(Star(spark, root))
 
 
+def campaign_audience(spark: SparkSession, root: str, as_of: str = "2024-09-01") -> DataFrame:
+    """Past guests of low-demand cities, each listed for the city they stayed in most.
+
+    Ties go to the city where the guest spent more, then to the first by name.
+    """
+    s = Star(spark, root).staged("clean")
+    done = s.clean.filter((F.col("status") == "stayed") & F.col("guest_id").isNotNull()
+                          & (F.col("check_out_date") <= F.lit(as_of).cast("date")))
+    per_property = done.groupBy("guest_id", "property_id").agg(
+        F.count("*").alias("stays"), F.sum("realized_amount").alias("spend"),
+        F.max("check_out_date").alias("last_check_out"))
+    per_city = (s.with_hotel(per_property, "city").join(_low_demand(s).select("city"), "city", "left_semi")
+                .groupBy("guest_id", "city").agg(F.sum("stays").alias("stays"), F.sum("spend").alias("spend"),
+                                                 F.max("last_check_out").alias("last_check_out")))
+    best = F.min(F.struct((-F.col("stays")).alias("fewest"), (-F.col("spend")).alias("least"), "city",
+                          "stays", "spend", "last_check_out")).alias("best")
+    return per_city.groupBy("guest_id").agg(best).select(
+        "guest_id", "best.city", "best.stays", F.col("best.spend").cast("decimal(28,2)").alias("spend"),
+        "best.last_check_out")
+
+
 def action_list(spark: SparkSession, root: str, min_stays: int = 2) -> DataFrame:
     """All recommended actions in one list."""
     s = Star(spark, root).staged("clean", "daily")
@@ -146,6 +167,16 @@ DIRECT_BOOKING_TARGETS_SQL = star_sql(_TARGET_CTES + "SELECT * FROM direct_t")
 LOYALTY_CANDIDATES_SQL = star_sql(_TARGET_CTES + "SELECT * FROM loyalty_t")
 SERVICE_TARGETS_SQL = star_sql(_TARGET_CTES + "SELECT * FROM service_f")
 LOW_DEMAND_CITIES_SQL = star_sql(_TARGET_CTES + "SELECT * FROM city_f")
+CAMPAIGN_AUDIENCE_SQL = star_sql(_TARGET_CTES + """
+SELECT guest_id, h.city, count(*) AS stays, CAST(sum(realized_amount) AS DECIMAL(28, 2)) AS spend,
+       max(check_out_date) AS last_check_out
+FROM clean JOIN hotels_c h USING (property_id)
+WHERE status = 'stayed' AND guest_id IS NOT NULL AND check_out_date <= DATE '2024-09-01'
+  AND h.city IN (SELECT city FROM city_f)
+GROUP BY 1, 2
+QUALIFY row_number() OVER (PARTITION BY guest_id
+                           ORDER BY count(*) DESC, sum(realized_amount) DESC, h.city) = 1
+""")
 ACTION_LIST_SQL = star_sql(_TARGET_CTES + """
 SELECT 'strengthen_direct' AS action, 'property' AS entity_type,
        CAST(property_id AS VARCHAR) AS entity_id, 'ota_share' AS metric,

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from staylens.functions import dates
 from staylens.functions.measures import money_sum, ratio, to_cents
+from staylens.operators.cleaning import dedupe_rate_cards
 from staylens.operators.guests import lead_bucket
 from staylens.operators.nights import stay_nights
+from staylens.operators.pricing import rate_in_force, rate_intervals
 from staylens.plans.star_schema import Star, star_sql
 from staylens.sources.tables import read_table
 
@@ -41,6 +43,30 @@ def market_share(spark: SparkSession, root: str) -> DataFrame:
                        (F.col("share") - before).alias("share_change"))
 
 
+def competitor_rate_position(spark: SparkSession, root: str) -> DataFrame:
+    """Each property's standard rate against its competitors' lowest rates, night by night.
+
+    Competitors are of the same city and category.  A ``rate_index`` above 1 beside a low
+    occupancy marks a night priced out of the market.
+    """
+    s = Star(spark, root)
+    nights = (s.daily.groupBy("property_id", "stay_date")
+              .agg(F.sum("occupied").alias("occupied"), F.sum("capacity").alias("capacity"))
+              .withColumn("room_id", F.lit("STD")))
+    priced = rate_in_force(nights, "stay_date", rate_intervals(dedupe_rate_cards(s.raw.rate_cards)))
+    area = [F.lower(F.trim("city")).alias("place"), F.lower(F.trim("category")).alias("class")]
+    rivals = (read_table(spark, root, "market_nights").where("lowest_rate IS NOT NULL").distinct()
+              .groupBy(*area, "stay_date")
+              .agg(F.count("*").alias("competitors"), F.sum("lowest_rate").alias("rates")))
+    both = (s.with_hotel(priced, "city", "category").select("*", *area)
+            .join(rivals, ["place", "class", "stay_date"], "left")
+            .withColumn("market_rate", ratio(F.col("rates"), F.col("competitors"))))
+    return both.select("property_id", "stay_date", F.col("base_rate").alias("own_rate"),
+                       F.coalesce("competitors", F.lit(0)).cast("long").alias("competitors"), "market_rate",
+                       ratio(F.col("base_rate"), F.col("market_rate")).alias("rate_index"),
+                       ratio(F.col("occupied"), F.col("capacity")).alias("occupancy"))
+
+
 def allotment_use(spark: SparkSession, root: str) -> DataFrame:
     """How much of each group block was really used, to cut blocks that keep rooms empty.
 
@@ -165,6 +191,27 @@ FROM ranked l JOIN ranked h USING (property_id, room_id, stay_date)
 WHERE l.up = 1 AND h.down = 1 AND 10 * (h.p - l.p) > h.p
 """)
 
+COMPETITOR_RATE_POSITION_SQL = star_sql("""
+own AS (
+  SELECT property_id, stay_date, sum(occupied) AS occupied, sum(capacity) AS capacity FROM daily GROUP BY 1, 2
+),
+cards AS (
+  SELECT o.property_id, o.stay_date, arg_max(r.base_rate, r.effective_from) AS base_rate
+  FROM own o JOIN rate_cards r ON r.property_id = o.property_id AND r.effective_from <= o.stay_date
+  WHERE upper(trim(r.room_id)) = 'STD' GROUP BY 1, 2
+),
+rivals AS (
+  SELECT lower(trim(city)) AS place, lower(trim(category)) AS class, stay_date, count(*) AS n,
+         CAST(sum(lowest_rate) AS DOUBLE) / count(*) AS rate
+  FROM (SELECT DISTINCT * FROM market_nights WHERE lowest_rate IS NOT NULL) GROUP BY 1, 2, 3
+)
+SELECT o.property_id, o.stay_date, c.base_rate AS own_rate, coalesce(v.n, 0) AS competitors, v.rate AS market_rate,
+       CAST(c.base_rate AS DOUBLE) / nullif(v.rate, 0) AS rate_index,
+       CAST(o.occupied AS DOUBLE) / nullif(o.capacity, 0) AS occupancy
+FROM own o LEFT JOIN cards c USING (property_id, stay_date) LEFT JOIN hotels_c h USING (property_id)
+LEFT JOIN rivals v ON v.place = lower(trim(h.city)) AND v.class = lower(trim(h.category)) AND v.stay_date = o.stay_date
+""")
+
 CANCELLATION_LEAD_PROFILE_SQL = star_sql("""
 leads AS (
   SELECT *, date_diff('day', booking_date, check_in_date) AS l FROM clean
