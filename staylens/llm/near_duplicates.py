@@ -13,6 +13,10 @@
 3. A few bits of the signatures drop candidates that are far from similar enough; the rest are
    confirmed on the full shingle sets.
 4. Confirmed links are joined into components.
+5. An exact join finds the links that are still missing between components.  All
+   shingles have one common order, rare ones first.  Two sets that are similar enough
+   share a shingle among the first few of each, so only documents that meet there, and
+   are not in one component yet, are compared.
 """
 
 from __future__ import annotations
@@ -37,7 +41,10 @@ SIGNATURE = TREES * DEPTH
 # Two bits of each signature value estimate similarity with a standard error of about
 # 0.04; a candidate is dropped only if it lies this far below the threshold.
 MARGIN = 0.2
-SKETCH = "n_shingles long, set_high long, set_low long, regions array<long>, signature binary, bits binary"
+# Shingles are counted by this many bits of their hash.  The counts only order them.
+COUNTED_BITS = 20
+SKETCH = ("n_shingles long, set_high long, set_low long, regions array<long>, signature binary, bits binary, "
+          "rare array<long>")
 
 _CONSTANTS = textspans.mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _FLIPS, _FACTORS = _CONSTANTS[:SIGNATURE], _CONSTANTS[SIGNATURE:] | np.uint64(1)
@@ -62,7 +69,40 @@ def _prefixes(signatures: np.ndarray) -> np.ndarray:
     return np.stack(keys[LEAST_DEPTH - 1:], axis=2).view(np.int64)
 
 
-def _sketcher(size: int):
+def _shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """In how many texts shingles occur, added up by the first bits of their hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for _, texts in textspans.blocks(batch.column(0)):
+                _, h = textspans.shingles(textspans.words(texts, fold_case=True), size)
+                np.add.at(total, _slots(h), 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    sums = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def _slots(h: np.ndarray) -> np.ndarray:
+    return (h >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def _rarest(owner: np.ndarray, h: np.ndarray, n: np.ndarray, counts: np.ndarray, percent: int) -> pa.Array:
+    """The first shingles of each set in the common order: all but as many as a similar set must share, and one.
+
+    Sets so small that one more shingle makes them too different have none.
+    """
+    order = np.lexsort((h, counts[_slots(h)], owner))
+    wanted = np.where(100 * n >= percent * (n + 1), n + (-percent * n // 100) + 1, 0)
+    place = np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(wanted)]), pa.int32()),
+                                    pa.array(h[order][place < np.repeat(wanted, n)].view(np.int64)))
+
+
+def _sketcher(size: int, percent: int, sent):
     def sketch(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             rows = []
@@ -87,11 +127,12 @@ def _sketcher(size: int):
                 rows.append(pa.StructArray.from_arrays(
                     [pa.array(n), pa.array(digest[0]), pa.array(digest[1]),
                      pa.array(regions, pa.list_(pa.int64())), pa.array(signature, pa.binary()),
-                     pa.array(bits, pa.binary())],
-                    names=["n_shingles", "set_high", "set_low", "regions", "signature", "bits"]))
+                     pa.array(bits, pa.binary()), _rarest(owner, h, n, sent.value, percent)],
+                    names=["n_shingles", "set_high", "set_low", "regions", "signature", "bits", "rare"]))
             yield pa.concat_arrays(rows) if rows else pa.array([], pa.struct(
                 [("n_shingles", pa.int64()), ("set_high", pa.int64()), ("set_low", pa.int64()),
-                 ("regions", pa.list_(pa.int64())), ("signature", pa.binary()), ("bits", pa.binary())]))
+                 ("regions", pa.list_(pa.int64())), ("signature", pa.binary()), ("bits", pa.binary()),
+                 ("rare", pa.list_(pa.int64()))]))
     return F.arrow_udf(sketch, SKETCH)
 
 
@@ -162,6 +203,26 @@ def _candidates(run: RunTables, classes: DataFrame) -> DataFrame:
             .select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct())
 
 
+def _apart(run: RunTables, sketches: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents in different components that share one of their rarest shingles."""
+    places = sketches.select("doc", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
+    shared = run.store(places.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+                       .where("low < high").select("shingle"), "shared")
+    members = run.store(perhaps_among(places, shared, "shingle").join(classes.select("doc"), "doc", "left_semi")
+                        .join(found, F.col("doc") == F.col("node"), "left")
+                        .select("shingle", "doc", "n", F.coalesce("component", "doc").alias("component")), "members")
+    # Of two components at a shingle, one at least is not its largest.
+    largest = (members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+               .groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("k"))
+               .where("k > 1").select("shingle", F.col("top.component").alias("largest")))
+    meeting = run.store(members.join(largest, "shingle"), "meeting")
+    other = meeting.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc", "n", "component")))
+    return (meeting.where("component <> largest").join(other, "shingle")
+            .where((F.col("component") != F.col("other_component"))
+                   & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
+            .select(F.greatest("doc", "other_doc").alias("a"), F.least("doc", "other_doc").alias("b")).distinct())
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = 5, similarity_percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least the threshold.
@@ -176,27 +237,35 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     ship_package(spark)
     run = RunTables(spark, "near-duplicates")
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    sketches = run.store(docs.select("doc", _sketcher(shingle_words)("text").alias("s")).select("doc", "s.*"),
-                         "sketches")
+    counts = spark.sparkContext.broadcast(_shingle_counts(docs, shingle_words))
+    sketch = _sketcher(shingle_words, similarity_percent, counts)
+    sketches = run.store(docs.select("doc", sketch("text").alias("s")).select("doc", "s.*"), "sketches")
     same_set = ["n_shingles", "set_high", "set_low"]
     groups = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc").alias("least"))
     classes = (sketches.where("n_shingles > 0").join(groups.select(F.col("least").alias("doc")), "doc", "left_semi")
                .select("doc", "regions", "signature"))
-    pairs = run.store(_candidates(run, classes), "pairs")
     bits = sketches.select("doc", "bits")
     close = F.arrow_udf(_estimates, "double")("one", "other") >= similarity_percent / 100 - MARGIN
-    likely = run.store(
-        pairs.join(bits.select(F.col("doc").alias("a"), F.col("bits").alias("one")), "a")
-        .join(bits.select(F.col("doc").alias("b"), F.col("bits").alias("other")), "b")
-        .where(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "likely")
-    texts = perhaps_among(docs, likely.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
-    links = (likely.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("one")), "a")
-             .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("other")), "b")
-             .where(_confirmer(shingle_words, similarity_percent)("one", "other")).select("a", "b"))
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are similar enough."""
+        likely = run.store(
+            run.store(pairs, f"{name}_pairs")
+            .join(bits.select(F.col("doc").alias("a"), F.col("bits").alias("one")), "a")
+            .join(bits.select(F.col("doc").alias("b"), F.col("bits").alias("other")), "b")
+            .where(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name)
+        texts = perhaps_among(docs, likely.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
+        return (likely.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("one")), "a")
+                .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("other")), "b")
+                .where(_confirmer(shingle_words, similarity_percent)("one", "other")).select("a", "b"))
+
     # A document that shares its id with others may stand for several sets.
     copies = (sketches.where("n_shingles > 0").join(groups, same_set).where("doc <> least")
               .select(F.col("doc").alias("a"), F.col("least").alias("b")))
-    found = connected_components(spark, links.union(copies))
+    found = connected_components(spark, links(_candidates(run, classes), "near_hubs").union(copies))
+    missing = links(_apart(run, sketches, classes, found, similarity_percent), "apart")
+    found = connected_components(spark, found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                 .union(missing))
     component = F.coalesce("component", "doc")
     return (sketches.join(found, F.col("doc") == F.col("node"), "left")
             .select(F.col("doc").alias(doc_id), "n_shingles", component.alias("component_id"),

@@ -95,6 +95,21 @@ def test_near_duplicates_match_all_pairs(spark, docs, size):
         k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_near_duplicates_inside_a_family_of_similar_texts(spark):
+    """Pairs at 0.8 or more among texts that share two thirds of their words with all others."""
+    rng = random.Random(8)
+    common = [f"c{k}" for k in range(160)]
+    rows = []
+    for n in range(0, 1200, 2):
+        own = [f"w{n}x{k}" for k in range(40)]
+        rows += [(n, " ".join(common + own)), (n + 1, " ".join(common + own[:24] + [f"v{n}x{k}" for k in range(16)]))]
+    rng.shuffle(rows)
+    sets = {n: _shingles(text, 1) for n, text in rows}
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) and len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.7
+    got = near_duplicates.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {n: n - n % 2 for n in sets}
+
+
 def test_repeated_passages_stay_once(spark, docs):
     out = {r.doc_id: r for r in line_chunks.remove_repeated_passages(spark, docs).collect()}
     before = dict(_texts(docs))
