@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -94,7 +95,11 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of unit vectors by spherical k-means, and each vector's best cosine."""
+    """Centroids of unit vectors by spherical k-means, and each vector's best cosine.
+
+    A vector is held against its own centroid as that would be without it, so the
+    cosines are like those of texts the centroids have not seen.
+    """
     first = int(np.argmax(x @ x.mean(0)))
     chosen = [first]
     while len(chosen) < min(k, len(x)):  # the next start is the vector farthest from the others
@@ -105,7 +110,12 @@ def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.nd
         sums = np.stack([x[nearest == j].sum(0) for j in range(len(centroids))])
         sums = sums[np.linalg.norm(sums, axis=1) > 0]
         centroids = sums / np.linalg.norm(sums, axis=1)[:, None]
-    return centroids, (x @ centroids.T).max(1)
+    cosine = x @ centroids.T
+    nearest, each = cosine.argmax(1), np.arange(len(x))
+    others = np.stack([x[nearest == j].sum(0) for j in range(len(centroids))])[nearest] - x
+    size = np.linalg.norm(others, axis=1)
+    cosine[each, nearest] = np.where(size > 1e-3, np.einsum("ij,ij->i", x, others) / np.maximum(size, 1e-3), 0)
+    return centroids, cosine.max(1)
 
 
 def fit_languages(spark: SparkSession, labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -116,8 +126,9 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, text: str = "text",
     The trigram statistics cover every labelled text.  The centroids are fitted
     on a sample of about ``sample_per_language`` texts for each language, which
     bounds the work of a language's task.  A text is later rejected if its
-    cosine is below half of what all but a share ``outliers`` of its language's
-    sample reach.  Rows without a text or a language teach nothing.  Without any
+    cosine is below what all but a share ``outliers`` of its language's sample
+    reach, or less if the sample is too small to tell.  Texts too short to be rejected do not count there, unless the sample
+    has no others.  Rows without a text or a language teach nothing.  Without any
     labelled text the model knows no language and calls every text unknown.
     """
     ship_package(spark)
@@ -134,11 +145,20 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, text: str = "text",
         texts = pa.array(rows["text"], pa.string())
         x = np.concatenate([_vectors(part, idf_sent.value)
                             for _, part in textspans.blocks(texts, max_texts=BLOCK_TEXTS)])
-        x = x[np.einsum("ij,ij->i", x, x) > 0]
+        lettered = np.einsum("ij,ij->i", x, x) > 0
+        x, size = x[lettered], np.diff(textspans.raw_bytes(texts)[1])[lettered]
         if not len(x):
             return pd.DataFrame({"lang": [], "least": [], "centroid": []})
         found, best = _cluster(x, centroids)
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "least": float(np.quantile(best, outliers)) / 2,
+        long = size >= LEAST_BYTES_TO_REJECT
+        usual = best[long] if long.any() else best
+        # A small sample may hold no outlier.  The one-sided tolerance limit of a normal
+        # distribution (95 % confidence) tells where they would lie, the lower the fewer texts.
+        z, n = NormalDist().inv_cdf(1 - outliers), len(usual)
+        reach = z + NormalDist().inv_cdf(0.95) * np.sqrt(1 / n + z * z / (2 * max(n - 1, 1)))
+        least = min(np.quantile(usual, outliers), usual.mean() - reach * usual.std())
+        return pd.DataFrame({"lang": rows["lang"].iloc[0],
+                             "least": float(least),
                              "centroid": [c.tolist() for c in found]})
 
     sample = known.sampleBy("lang", {k: min(1.0, sample_per_language / n) for k, n in sizes.items()}, seed)

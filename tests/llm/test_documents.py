@@ -174,6 +174,24 @@ def test_language_of_held_out_texts(spark, docs):
     assert docs.select(language.predict_language(spark, nothing, F.col("text"))["language"]).distinct().count() == 1
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark):
+    """Each of three invented languages is left out in turn; short texts are among the labelled ones."""
+    rng = random.Random(6)
+    syllables = {"aa": ["ka", "lo", "mi", "tu", "sen"], "bb": ["ströh", "wenz", "pfu", "gart", "en"],
+                 "cc": ["qui", "veau", "dré", "sen", "oux"]}
+    rows = [(n, _prose(rng, syllables[name], rng.choice([1, 2, 60, 150])), name)
+            for n, name in enumerate(sorted(syllables) * 200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").cache()
+    for name in syllables:
+        held = language.held_out(F.col("doc_id"), 4)
+        model = language.fit_languages(spark, table.where(~held & (F.col("lang") != name)))
+        found = (table.where(held & (F.octet_length("text") >= language.LEAST_BYTES_TO_REJECT))
+                 .select("lang", language.predict_language(spark, model, F.col("text"))["accepted"].alias("ok")).collect())
+        assert not any(r.ok for r in found if r.lang == name)
+        known = [r.ok for r in found if r.lang != name]
+        assert sum(known) >= 0.95 * len(known)
+
+
 def test_likelihood_matches_summing_over_all_paths():
     rng = np.random.default_rng(1)
     p = hidden_markov.Parameters(*(x / x.sum(axis, keepdims=True) for x, axis in (
