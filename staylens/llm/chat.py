@@ -36,8 +36,11 @@ def branches(spark: SparkSession, messages: DataFrame, per_tree: int = 1) -> Dat
     Returns ``tree, leaf, rank, score, path``, the nodes from the leaf to the root.
     A branch scores the sum of its messages' scores (null: 0); ties go to the
     smaller leaf.  A message whose parent is missing is a root.  Messages that
-    answer each other in a circle have no root and are left out.
+    answer each other in a circle have no root and are left out.  Messages without
+    a tree form one tree, named null.
     """
+    # Inside a struct, a null equals a null.
+    messages = messages.withColumn("tree", F.struct("tree"))
     run = RunTables(spark, "reply-trees")
     reach = run.store(messages.select("tree", "node", F.col("parent").alias("next"), F.array("node").alias("path"),
                                       F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")), "reach0")
@@ -57,7 +60,7 @@ def branches(spark: SparkSession, messages: DataFrame, per_tree: int = 1) -> Dat
     leaves = reach.join(answered, ["tree", "node"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "node"))
     return (leaves.withColumn("rank", rank).where(F.col("rank") <= per_tree)
-            .select("tree", F.col("node").alias("leaf"), "rank", "score", "path"))
+            .select("tree.tree", F.col("node").alias("leaf"), "rank", "score", "path"))
 
 
 def format_turns(turns: Column, trained_role: str = "assistant") -> tuple[Column, Column]:
@@ -101,13 +104,14 @@ def format_conversations(spark: SparkSession, messages: DataFrame, per_tree: int
 
     ``messages`` has ``tree, node, parent, score, role, text``.  Returns ``tree, leaf,
     rank, n_turns, formatted, trained_spans``.  Null roles and texts are empty.
+    Messages without a tree form one tree, named null.
     """
     chosen = branches(spark, messages, per_tree)
-    steps = chosen.select("tree", "leaf", "rank", F.posexplode(F.reverse("path")).alias("at", "node"))
-    said = messages.select("tree", "node", escape(F.coalesce("role", F.lit(""))).alias("role"),
+    steps = chosen.select(F.struct("tree").alias("tree"), "leaf", "rank", F.posexplode(F.reverse("path")).alias("at", "node"))
+    said = messages.select(F.struct("tree").alias("tree"), "node", escape(F.coalesce("role", F.lit(""))).alias("role"),
                            escape(F.coalesce("text", F.lit(""))).alias("text"))
     turns = (steps.join(said, ["tree", "node"]).groupBy("tree", "leaf", "rank")
              .agg(F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("turns")))
     formatted, spans = format_turns(F.col("turns"))
-    return turns.select("tree", "leaf", "rank", F.size("turns").alias("n_turns"),
+    return turns.select("tree.tree", "leaf", "rank", F.size("turns").alias("n_turns"),
                         formatted.alias("formatted"), spans.alias("trained_spans"))

@@ -34,6 +34,15 @@ def test_best_branch_becomes_the_conversation(spark):
     assert rows[1, 2].n_turns == 3
 
 
+def test_messages_without_a_tree_form_one(spark):
+    # Made-up messages.
+    messages = spark.createDataFrame(
+        [(None, 1, None, 1.0, "user", "ask"), (None, 2, 1, 1.0, "assistant", "answer"), (1, 1, None, 1.0, "user", "other")],
+        "tree int, node int, parent int, score double, role string, text string")
+    rows = chat.format_conversations(spark, messages).collect()
+    assert {(r.tree, r.leaf, r.n_turns) for r in rows} == {(None, 2, 2), (1, 1, 1)}
+
+
 def test_top_scores_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "ANNULUS_VECTORS", 16)
     rng = np.random.default_rng(2)
