@@ -121,6 +121,22 @@ def test_repeated_passages_stay_once(spark, docs):
         assert out[doc].text == before[doc] and out[doc].removed_lines == 0
 
 
+@pytest.mark.parametrize("length", [2, 3, 4, 6])
+def test_short_passages_go_whatever_surrounds_them(spark, length):
+    rng = random.Random(length)
+    rows = []
+    for n in range(0, 80, 2):
+        passage = [_prose(rng, ["zo", "na", "ri", "pe"], 26) for _ in range(length)]
+        for doc in (n, n + 1):
+            rows.append((doc, "\n".join([f"before {doc}", "", *passage, "", f"after {doc}", "same closing line"])))
+    rows += [(90, "again\nagain\nagain\nagain"), (91, rows[0][1].split("\n", 2)[2].split("\n\n")[0] + "\n")]
+    out = {r.doc_id: r.text for r in line_chunks.remove_repeated_passages(
+        spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc, text in rows[:80]:
+        assert out[doc] == (f"before {doc}\n\nafter {doc}\nsame closing line" if doc % 2 else text)
+    assert out[90] == "again\nagain" and out[91] == ""
+
+
 def test_sources_reach_their_weights(spark):
     many = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"),
                                      F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 == 1, None)
