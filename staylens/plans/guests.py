@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import dates
-from staylens.operators import approx, guests
+from staylens.operators import approx, guests, segments
 from staylens.operators.joins import spread_join
 from staylens.plans.star_schema import Star, star_sql
+from staylens.session import new_run_folder
 
 
 def guest_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -31,6 +32,13 @@ def guest_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return guests.guest_cohort_retention(Star(spark, root).clean)
 
 
+def guest_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Five segments of identified guests with similar habits, as a basis for loyalty tiers."""
+    path = new_run_folder(spark, "guest_habits") + "/habits"
+    segments.guest_habits(Star(spark, root).clean_with_channels()).write.parquet(path)
+    return segments.segment_guests(spark.read.parquet(path)).select("guest_id", "segment", "stays", "spend", "ota_share")
+
+
 def booking_pace_curve(spark: SparkSession, root: str, max_days: int = 120) -> DataFrame:
     """Share of final reservations on the books at each day before check-in."""
     return guests.booking_pace_curve(Star(spark, root).clean, max_days)
