@@ -12,8 +12,8 @@ from staylens.operators import cleaning, cube, star
 from staylens.plans.dashboard import booking_figures
 from staylens.plans.star_schema import MONTH, Star
 from staylens.session import new_run_folder
+from staylens.sources.files import path_exists
 from staylens.sources.sinks import write_curated
-from staylens.streaming.changelog import path_exists
 
 
 def _months(day_from: Column, day_to: Column) -> Column:

@@ -22,8 +22,9 @@ def ingest_current_state(spark: SparkSession, root: str, out: str,
     ``out`` (resuming from its checkpoint) and return the current state."""
     source, file_glob = changelog.table_source(spark, root, "bookings")
     stream = changelog.read_booking_stream(spark, source, file_glob, max_files_per_trigger)
-    changelog.run_to_end(changelog.latest_state(stream), f"{out}/table", f"{out}/checkpoint")
-    return changelog.read_current_state(spark, f"{out}/table")
+    table = changelog.current_state(spark, f"{out}/table")
+    changelog.run_to_end(changelog.normalize_labels(stream), table.merge, f"{out}/checkpoint")
+    return table.read()
 
 
 def with_validity(spark: SparkSession, root: str, state: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def stream_status_changes_daily(spark: SparkSession, root: str, out: str | None
     out = out or new_run_folder(spark, "status_changes")
     source, file_glob = changelog.table_source(spark, root, "bookings")
     stream = changelog.read_booking_stream(spark, source, file_glob, max_files_per_trigger)
-    changelog.run_to_end(changelog.daily_status_changes(stream), f"{out}/table",
+    changelog.run_to_end(changelog.daily_status_changes(stream), changelog.batch_folder_sink(f"{out}/table"),
                          f"{out}/checkpoint")
     return changelog.read_daily_changes(spark, f"{out}/table")
 

@@ -2,9 +2,10 @@
 
 The change log is read as a stream of Parquet files.  Stateful operators keep
 their state in the query's checkpoint, so a stopped job resumes where it
-left off.  Each micro-batch's output is written to its own ``batch_id=N``
-folder, replaced if the batch is replayed after a failure, so a restart
-neither loses nor doubles rows.
+left off.  Current bookings are merged into a table with one row per booking.
+Counts go to a folder ``batch_id=N`` for each micro-batch.  Both replace what a
+failed batch had written when it is replayed, so a restart neither loses nor
+doubles rows.
 """
 
 from __future__ import annotations
@@ -19,23 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens import schemas
 from staylens.functions.dates import utc_date
 from staylens.functions.labels import channel_label, room_label, status_label
+from staylens.sources.files import hadoop_path, path_exists
+from staylens.streaming.keyed_table import KeyedTable
 
 STATE_COLUMNS = ["property_id", "room_id", "guest_id", "booking_date", "check_in_date",
                  "check_out_date", "channel", "status", "rating", "booked_amount",
                  "realized_amount", "updated_at"]
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop(spark, path)
-    return bool(fs.exists(p))
-
-
 def table_source(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
     """Where to stream ``table`` of the data folder ``root`` from.
 
@@ -44,7 +36,7 @@ def table_source(spark: SparkSession, root: str, table: str) -> tuple[str, str |
     a table stored as one file is streamed from ``root`` filtered to it.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
-    p, fs = _hadoop(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path, None
     return root, f"{table}.parquet"
@@ -70,15 +62,6 @@ def normalize_labels(stream: DataFrame) -> DataFrame:
     return stream
 
 
-def latest_state(stream: DataFrame) -> DataFrame:
-    """Per booking_id, the normalized version with the greatest updated_at seen
-    so far.  Older versions and copies arriving later leave it unchanged."""
-    s = normalize_labels(stream)
-    return (s.groupBy("booking_id")
-             .agg(F.max_by(F.struct(*STATE_COLUMNS), "updated_at").alias("v"))
-             .select("booking_id", "v.*"))
-
-
 def daily_status_changes(stream: DataFrame) -> DataFrame:
     """Running count of distinct versions per UTC day, channel and status.
 
@@ -101,12 +84,12 @@ def batch_folder_sink(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_to_end(df: DataFrame, table_path: str, checkpoint: str,
+def run_to_end(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "update") -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the
     source allows, then stop.  Rerunning with the same checkpoint resumes."""
     q = (df.writeStream.outputMode(output_mode)
-           .foreachBatch(batch_folder_sink(table_path))
+           .foreachBatch(sink)
            .option("checkpointLocation", checkpoint)
            .trigger(availableNow=True)
            .start())
@@ -127,11 +110,9 @@ def state_schema() -> T.StructType:
     return T.StructType([fields["booking_id"]] + [fields[c] for c in STATE_COLUMNS])
 
 
-def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed current-state table: per booking, the latest stored version."""
-    from staylens.operators.cleaning import latest_per_key
-    rows = _batches(spark, table_path, state_schema()).drop("batch_id")
-    return latest_per_key(rows, "booking_id", "updated_at")
+def current_state(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of current bookings: per booking, the normalized latest version seen."""
+    return KeyedTable(spark, path, state_schema(), "booking_id", "updated_at")
 
 
 def read_daily_changes(spark: SparkSession, table_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import latest_versions
 from staylens.plans import streams
+from staylens.streaming.changelog import current_state
 from tests import fixtures
 from tests.fixtures import booking
 
@@ -106,3 +107,44 @@ def test_status_changes_count_rows_that_arrive_late(spark, tmp_path):
     daily = streams.stream_status_changes_daily(spark, folder, out=out)
     assert {r.day.isoformat()[5:7]: r.changes for r in daily.collect()} == {
         "12": 1, "07": 1, "09": 1, "08": 1}
+
+
+def test_replayed_and_unfinished_batches(spark, tmp_path):
+    def version(k, day, status):
+        return booking(f"k{k}", 1, "STD", 1, "2022-07-01", "2022-07-29", "2022-08-01", "ota_a", status, None, 9, 9,
+                       updated=f"2022-08-{day:02}T00:00:00")
+    batches = [fixtures.frame(spark, "bookings", rows) for rows in (
+        [version(k, 1, "confirmed") for k in range(200)],
+        [version(1, 2, "stayed"), version(2, 2, "stayed"), version(2, 2, "stayed")],
+        [version(1, 1, "confirmed"), version(3, 3, "cancelled")])]
+    path = str(tmp_path / "table")
+    table = current_state(spark, path)
+
+    def statuses():
+        rows = current_state(spark, path).read().collect()
+        assert len(rows) == 200 == len({r.booking_id for r in rows})
+        return {r.booking_id: r.status for r in rows if r.status != "confirmed"}
+
+    def folders():
+        return {d for d, _, files in os.walk(tmp_path / "table" / "rows") if "bucket=" in d and files}
+    table.merge(batches[0], 0)
+    first = folders()
+    table.merge(batches[1], 1)
+    assert statuses() == {"k1": "stayed", "k2": "stayed"}
+    # Only the buckets of the two bookings were written again.
+    assert 1 <= len(folders() - first) <= 2 and first <= folders()
+    # A batch that failed before its commit was complete is not seen, and its replay starts over.
+    os.remove(tmp_path / "table" / "commits" / "1" / "_SUCCESS")
+    assert statuses() == {}
+    restarted = current_state(spark, path)
+    restarted.merge(batches[1], 1)
+    restarted.merge(batches[1], 1)
+    restarted.merge(batches[2], 2)
+    assert statuses() == {"k1": "stayed", "k2": "stayed", "k3": "cancelled"}
+    # An empty batch commits the same rows.
+    restarted.merge(batches[2].where("false"), 3)
+    assert statuses() == {"k1": "stayed", "k2": "stayed", "k3": "cancelled"}
+
+
+def test_no_input_gives_an_empty_table(spark, tmp_path):
+    assert current_state(spark, str(tmp_path / "none")).read().isEmpty()
