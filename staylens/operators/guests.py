@@ -97,3 +97,25 @@ def booking_pace_curve(bookings: DataFrame, max_days: int = 120) -> DataFrame:
     return filled.select("property_id", F.col("days_before").cast("int"),
                          F.sum("n").over(w).cast("long").alias("on_books"), "total") \
                  .withColumn("share", ratio(F.col("on_books"), F.col("total"))).drop("total")
+
+
+def overlapping_stays(clean: DataFrame) -> DataFrame:
+    """Stays that share a night with another stay of the same guest, and with how many.
+
+    A sweep over each guest's arrivals and departures in order of date: a stay overlaps all
+    that began before it ends, except those that had ended when it began.  The cost grows
+    with the number of stays, not of pairs or nights.
+    """
+    stays = clean.where("status = 'stayed' and guest_id is not null").select(
+        "booking_id", "guest_id", "property_id", "check_in_date", "check_out_date")
+    # On the same day, departures come first.
+    events = stays.withColumn("arrival", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "day", F.when(F.col("arrival") == 1, F.col("check_in_date")).otherwise(F.col("check_out_date")))
+
+    def others(*who: str):
+        sweep = Window.partitionBy(*who).orderBy("day", "arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        began, ended = F.sum("arrival").over(sweep), F.sum(1 - F.col("arrival")).over(sweep)
+        return F.when(F.col("arrival") == 1, -ended).otherwise(began)
+    counted = (events.withColumns({"all": others("guest_id"), "here": others("guest_id", "property_id")})
+               .groupBy(*stays.columns).agg((F.sum("all") - 1).alias("overlaps"), (F.sum("all") - F.sum("here")).alias("elsewhere")))
+    return counted.where("overlaps > 0")

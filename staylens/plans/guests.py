@@ -39,6 +39,11 @@ def guest_segments(spark: SparkSession, root: str) -> DataFrame:
     return segments.segment_guests(spark.read.parquet(path)).select("guest_id", "segment", "stays", "spend", "ota_share")
 
 
+def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Stays of one guest that overlap in time, a sign of double entries or shared profiles."""
+    return guests.overlapping_stays(Star(spark, root).clean)
+
+
 def booking_pace_curve(spark: SparkSession, root: str, max_days: int = 120) -> DataFrame:
     """Share of final reservations on the books at each day before check-in."""
     return guests.booking_pace_curve(Star(spark, root).clean, max_days)
@@ -129,3 +134,11 @@ SELECT g.property_id, CAST(g.d AS INTEGER) AS days_before, count(pl.l) AS on_boo
 FROM grid g LEFT JOIN pl ON pl.property_id = g.property_id AND pl.l >= g.d
 GROUP BY g.property_id, g.d, g.total
 """)
+
+OVERLAPPING_STAYS_SQL = star_sql("""
+SELECT a.booking_id, a.guest_id, a.property_id, a.check_in_date, a.check_out_date, count(*) AS overlaps,
+       count(*) FILTER (WHERE b.property_id <> a.property_id) AS elsewhere
+FROM clean a JOIN clean b ON a.guest_id = b.guest_id AND a.booking_id <> b.booking_id
+  AND a.check_in_date < b.check_out_date AND b.check_in_date < a.check_out_date
+WHERE a.status = 'stayed' AND b.status = 'stayed' GROUP BY 1, 2, 3, 4, 5
+""")

@@ -80,6 +80,34 @@ def stream_status_changes_daily(spark: SparkSession, root: str, out: str | None
     return changelog.read_daily_changes(spark, f"{out}/table")
 
 
+def overdue_alerts(histories: DataFrame, grace_days: int) -> DataFrame:
+    """Alerts that follow from booking histories, as of the newest version in any of them.
+
+    A confirmed version falls due ``grace_days`` after check-out, or when it was written if
+    that is later.  It raises an alert if nothing newer was written until then, and the next
+    version withdraws it.
+    """
+    now = F.lit(histories.agg(F.max(F.element_at("versions", -1)["updated_at"])).first()[0])
+    versions = histories.select("booking_id", "versions", F.posexplode("versions").alias("n", "v"))
+    midnight = F.timestamp_seconds(F.unix_date(F.date_add("v.check_out_date", grace_days)).cast("long") * 86400)
+    following = F.get("versions", F.col("n") + 1)["updated_at"]
+    return (versions.where("v.status = 'confirmed' and v.check_out_date is not null")
+            .select("booking_id", F.greatest(midnight, "v.updated_at").alias("due_at"), "v.property_id", "v.check_out_date",
+                    following.alias("withdrawn_at"))
+            .where((F.col("due_at") <= now) & (F.col("withdrawn_at").isNull() | (F.col("withdrawn_at") > F.col("due_at")))))
+
+
+def overdue_reservations(spark: SparkSession, root: str, out: str | None = None, grace_days: int = 14,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reservations still only confirmed long after check-out, from the booking stream."""
+    out = out or new_run_folder(spark, "overdue")
+    source, file_glob = changelog.table_source(spark, root, "bookings")
+    stream = changelog.read_booking_stream(spark, source, file_glob, max_files_per_trigger)
+    table = changelog.history_table(spark, f"{out}/table")
+    changelog.run_to_end(changelog.histories(stream), table.merge, f"{out}/checkpoint")
+    return overdue_alerts(table.read(), grace_days)
+
+
 # Reference SQL (DuckDB): what the streams hold once the whole log is read.
 _STATE_CTE = """
 WITH st AS (
@@ -121,3 +149,17 @@ SELECT booking_id, property_id, room_id, check_in_date, check_out_date, channel,
        booked_amount, realized_amount, updated_at, len(reasons) = 0 AS is_valid
 FROM checked
 """)
+
+OVERDUE_RESERVATIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT booking_id, updated_at, lower(trim(status)) AS status, property_id, check_out_date FROM bookings
+),
+n AS (
+  SELECT *, lead(updated_at) OVER (PARTITION BY booking_id ORDER BY updated_at) AS withdrawn_at,
+         greatest(timezone('UTC', CAST(check_out_date + 14 AS TIMESTAMP)), updated_at) AS due_at
+  FROM v
+)
+SELECT booking_id, due_at, property_id, check_out_date, withdrawn_at FROM n
+WHERE status = 'confirmed' AND check_out_date IS NOT NULL AND due_at <= (SELECT max(updated_at) FROM bookings)
+  AND (withdrawn_at IS NULL OR withdrawn_at > due_at)
+"""

@@ -77,6 +77,28 @@ def daily_status_changes(stream: DataFrame) -> DataFrame:
              .select(F.col("w.start").alias("window_start"), "channel", "status", "changes"))
 
 
+HISTORY = "array<struct<updated_at: timestamp, status: string, property_id: long, check_out_date: date>>"
+
+
+def histories(stream: DataFrame) -> DataFrame:
+    """All versions of every booking seen so far, in order; copies count once.
+
+    The state holds every version, because one that comes late can change what followed from
+    those around it.
+    """
+    version = F.struct("updated_at", "status", "property_id", "check_out_date")
+    return (normalize_labels(stream.select("booking_id", "updated_at", "status", "property_id", "check_out_date"))
+            .groupBy("booking_id").agg(F.array_sort(F.collect_set(version)).alias("versions"))
+            .select("booking_id", F.size("versions").alias("known"), "versions"))
+
+
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of booking histories; the longest one of a booking is the newest."""
+    schema = T.StructType([T.StructField("booking_id", T.StringType()), T.StructField("known", T.IntegerType()),
+                           T.StructField("versions", T._parse_datatype_string(HISTORY))])
+    return KeyedTable(spark, path, schema, "booking_id", "known")
+
+
 def batch_folder_sink(table_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch to ``batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:

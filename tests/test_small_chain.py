@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from staylens.plans import bookings, dashboard, guests, quality, trends
+from staylens.plans import actions, bookings, dashboard, guests, market, occupancy, quality, trends
 from tests import fixtures
 from tests.fixtures import D, booking
 
@@ -120,3 +120,69 @@ def test_late_versions_and_status_changes(spark, faulty):
     assert rows(late) == {("x1", 14, True)}
     assert rows(quality.status_transitions(spark, faulty)) == {
         ("new", "stayed", 6), ("new", "cancelled", 2), ("new", "no_show", 2), ("no_show", "cancelled", 1)}
+
+
+def test_attributes_of_a_booking(spark, chain):
+    found = {r.booking_id: r for r in bookings.enrich_bookings(spark, chain).collect()}
+    assert len(found) == 8
+    assert tuple(found["b1"]) == (
+        "b1", 1, "Harbor", "Luxury", "Northport", "Standard", "ota_a", "ota", Decimal("0.1500"), D("2022-07-29"), JULY,
+        D("2022-07-24"), "weekday", 28, "stayed", 100, 100)
+    # Sunday, 31 July begins a week.
+    assert (found["b3"].room_class, found["b3"].week_start, found["b3"].day_type) == ("Deluxe", D("2022-07-31"), "weekend")
+
+
+def test_rates_of_a_property_and_month(spark, chain):
+    assert rows(occupancy.rate_metrics(spark, chain)) == {
+        (1, JULY, 250, 5, 9, 50.0, 250 / 9), (1, AUGUST, 100, 1, 3, 100.0, 100 / 3), (2, JULY, 80, 1, 6, 80.0, 80 / 6),
+        (2, AUGUST, 40, 1, 2, 40.0, 20.0), (3, JULY, 0, 0, 3, None, 0.0), (3, AUGUST, 0, 0, 1, None, 0.0)}
+
+
+def test_cube_of_the_whole_chain(spark, chain):
+    total, north, east = (8, 2, 570, 8, 24, 1 / 3), (8, 2, 570, 8, 20, 0.4), (0, 0, 0, 0, 4, 0.0)
+    assert rows(dashboard.kpi_cube(spark, chain)) == {
+        ("total", None, None, None, None, *total),
+        ("city", "Northport", None, None, None, *north), ("city", "Eastvale", None, None, None, *east),
+        ("category", None, "Luxury", None, None, *north), ("category", None, "Business", None, None, *east),
+        ("month", None, None, JULY, None, 7, 2, 530, 6, 18, 1 / 3), ("month", None, None, AUGUST, None, 1, 0, 40, 2, 6, 1 / 3),
+        ("city_month", "Northport", None, JULY, None, 7, 2, 530, 6, 15, 0.4),
+        ("city_month", "Northport", None, AUGUST, None, 1, 0, 40, 2, 5, 0.4),
+        ("city_month", "Eastvale", None, JULY, None, 0, 0, 0, 0, 3, 0.0),
+        ("city_month", "Eastvale", None, AUGUST, None, 0, 0, 0, 0, 1, 0.0),
+        ("channel_type", None, None, None, "ota", 5, 2, 370, None, None, None),
+        ("channel_type", None, None, None, "direct", 2, 0, 120, None, None, None),
+        ("channel_type", None, None, None, "other", 1, 0, 80, None, None, None)}
+
+
+def test_trailing_figures(spark, chain):
+    first, second, third, last = fixtures.NIGHTS
+    found = {r for r in rows(trends.rolling_kpis(spark, chain, days=2)) if r[0] == 1}
+    assert found == {
+        (1, first, 1 / 3, float(Decimal("33.34")) / 3, Decimal("33.34")),
+        (1, second, 3 / 6, float(Decimal("116.67")) / 6, Decimal("116.67")),
+        (1, third, 4 / 6, float(Decimal("216.66")) / 6, Decimal("250.00")),
+        (1, last, 3 / 6, float(Decimal("233.33")) / 6, Decimal("350.00"))}
+
+
+def test_rates_beside_competitors(spark, chain):
+    first, second, third, last = fixtures.NIGHTS
+    found = {r for r in rows(market.competitor_rate_position(spark, chain)) if r[0] == 1}
+    # The second competitor is of another category.
+    assert found == {(1, first, 90, 1, 80.0, 90 / 80, 1 / 3), (1, second, 110, 0, None, None, 2 / 3),
+                     (1, third, 110, 0, None, None, 2 / 3), (1, last, 110, 0, None, None, 1 / 3)}
+
+
+def test_channels_that_sold_at_different_prices(spark, chain):
+    (found,) = market.rate_parity_gaps(spark, chain).collect()
+    assert tuple(found)[:-1] == (1, "STD", D("2022-07-30"), "ota_a", Decimal("33.33"), "direct_web", 50)
+    assert found.gap == pytest.approx(16.67 / 50)
+
+
+def test_guests_to_win_back(spark, tmp_path):
+    # Made-up stays: Eastvale sells less than the chain; guest 8 left too late, and 1 stayed elsewhere.
+    extra = [booking(f"e{n}", 3, "STD", guest, "2022-06-01", start, end, "agent", "stayed", None, 40 + n, 40 + n)
+             for n, (guest, start, end) in enumerate([(7, "2022-06-10", "2022-06-12"), (7, "2022-06-20", "2022-06-21"),
+                                                      (8, "2022-07-10", "2022-08-02")])]
+    folder = fixtures.write_folder(spark, str(tmp_path), bookings=[*fixtures.BOOKINGS, *extra],
+                                   inventory=[*fixtures.INVENTORY, *((3, "STD", D(f"2022-09-{d:02}"), 5) for d in range(1, 20))])
+    assert rows(actions.campaign_audience(spark, folder, as_of="2022-08-01")) == {(7, "Eastvale", 2, 81, D("2022-06-21"))}

@@ -148,3 +148,25 @@ def test_replayed_and_unfinished_batches(spark, tmp_path):
 
 def test_no_input_gives_an_empty_table(spark, tmp_path):
     assert current_state(spark, str(tmp_path / "none")).read().isEmpty()
+
+
+def test_overdue_alerts_do_not_depend_on_arrival(spark, tmp_path):
+    def version(name, updated, status="confirmed", leaves="2022-08-01"):
+        return booking(name, 1, "STD", 1, "2022-07-01", "2022-07-29", leaves, "ota_a", status, None, 9, 9, updated=updated)
+    # Made-up histories; stays end on 1 August, so alerts fall due on 15 August.
+    rows = [version("settled", "2022-07-02T00:00:00"), version("settled", "2022-08-15T00:00:00", "Stayed"),
+            version("late", "2022-07-02T00:00:00"), version("late", "2022-08-15T00:00:01", "No-Show"),
+            version("open", "2022-07-02T00:00:00"), version("open", "2022-09-01T00:00:00", " Confirmed"),
+            version("endless", "2022-07-02T00:00:00", leaves=None), version("future", "2022-07-02T00:00:00", leaves="2022-08-20")]
+    results = []
+    for n, order in enumerate((rows, rows[::-1])):
+        folder, out = str(tmp_path / f"data{n}"), str(tmp_path / f"out{n}")
+        fixtures.write_folder(spark, folder, bookings=order[:3])
+        streams.overdue_reservations(spark, folder, out=out)
+        _append_bookings(spark, folder, [*order[3:], order[0]])
+        found = streams.overdue_reservations(spark, folder, out=out)
+        results.append(sorted((r.booking_id, r.due_at.isoformat()[:19], r.withdrawn_at and r.withdrawn_at.isoformat()[:19])
+                              for r in found.collect()))
+    assert results[0] == results[1] == [
+        ("late", "2022-08-15T00:00:00", "2022-08-15T00:00:01"), ("open", "2022-08-15T00:00:00", "2022-09-01T00:00:00"),
+        ("open", "2022-09-01T00:00:00", None)]
