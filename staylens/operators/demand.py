@@ -83,3 +83,22 @@ def unconstrained_demand(daily: DataFrame) -> DataFrame:
     return (nights.join(fitted, [*GROUP, "sold_out", "occupied"])
             .select("property_id", "room_id", "stay_date", "capacity", "occupied", "sold_out",
                     F.when(~F.isnan("demand"), F.col("demand")).alias("demand")))
+
+
+def most_reservations(risk: float) -> Callable:
+    """Column function of capacity and show rate: how many reservations can be accepted.
+
+    The more there are, the likelier more guests than rooms show up.  The chance that the
+    first guest too many is the n-th reservation adds up over n until it exceeds ``risk``.
+    """
+    def limit(rooms: int, rate: float) -> int:
+        if rate >= 1:
+            return rooms
+        n = np.arange(rooms + 1, int((rooms + 1 + 10 * math.sqrt(rooms + 1) + 50) / rate) + 1)
+        steps = np.log(n[1:] - 1) - np.log(n[1:] - 1 - rooms) + math.log1p(-rate)
+        chance = np.exp((rooms + 1) * math.log(rate) + np.concatenate([[0.0], np.cumsum(steps)]))
+        return rooms + int(np.searchsorted(np.cumsum(chance), risk, "right"))
+
+    def limits(capacity: pd.Series, show_rate: pd.Series) -> pd.Series:
+        return pd.Series([limit(int(c), r) for c, r in zip(capacity, show_rate)], dtype="int64")
+    return F.pandas_udf(limits, "long")

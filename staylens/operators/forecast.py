@@ -150,6 +150,36 @@ def forecast_pickup(bookings: DataFrame, daily: DataFrame, as_of: Cutoffs = "202
                     .cast("double").alias("forecast")))
 
 
+def forecast_pickup_by_channel(bookings: DataFrame, daily: DataFrame, channel_types: Sequence[str],
+                               as_of: dt.date | str = "2024-08-17", horizon: int = 14, weeks: int = 4) -> DataFrame:
+    """The pickup forecast split by channel type; over all types, its parts add up to it.
+
+    ``bookings`` carry ``channel_type``.  Past nights are those of :func:`forecast_pickup`,
+    so a channel that sold nothing on one of them counts with 0.
+    """
+    last = F.date_add(F.to_date(F.lit(str(as_of))), horizon)
+    lead = F.datediff("stay_date", "booking_date")
+    nights = (stay_nights(bookings.where(F.col("check_in_date") <= last), None, keep=["booking_date", "channel_type", "status"])
+              .where(F.col("stay_date") <= last).groupBy(*SERIES, "stay_date", "channel_type")
+              .agg(F.array(*[F.count_if(lead >= L) for L in range(1, horizon + 1)]).alias("on_books"),
+                   F.count_if(F.col("status") == "stayed").alias("stayed")))
+    at_lead = F.element_at("on_books", F.col("lead"))
+    train = training_rows(daily.select(*SERIES, "stay_date", "occupied"), as_of)
+    t = (targets(train.select(*SERIES, "as_of").distinct(), horizon).withColumn("dow", F.dayofweek("target_date"))
+         .withColumn("lead", F.datediff("target_date", "as_of")))
+    past = (t.join(recent_same_weekday(train, weeks).drop("occupied"), [*SERIES, "as_of", "dow"])
+            .withColumn("n", F.count("*").over(Window.partitionBy(*SERIES, "target_date"))))
+    key = [*SERIES, "target_date", "channel_type"]
+    gained = past.join(nights, [*SERIES, "stay_date"]).groupBy(*key).agg(
+        (F.sum(F.col("stayed") - at_lead) / F.first("n")).alias("pickup"))
+    booked = t.join(nights.withColumnRenamed("stay_date", "target_date"), [*SERIES, "target_date"]).select(
+        *key, at_lead.alias("booked_now"))
+    types = F.explode(F.array(*map(F.lit, channel_types))).alias("channel_type")
+    out = t.select(*SERIES, "target_date", types).join(booked, key, "left").join(gained, key, "left")
+    now, pickup = F.coalesce("booked_now", F.lit(0)).cast("long"), F.coalesce("pickup", F.lit(0.0))
+    return out.select(*key, now.alias("booked_now"), pickup.alias("pickup"), F.greatest(now + pickup, F.lit(0.0)).alias("forecast"))
+
+
 def backtest(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Score forecasts (method, as_of, series, target_date, forecast) against
     actual occupied rooms: pairs, mean absolute error, bias and total absolute

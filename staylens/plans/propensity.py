@@ -1,9 +1,10 @@
-"""Cancellation propensity job."""
+"""Jobs that learn from past reservations: cancellations and returning guests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators import returns
 from staylens.operators.propensity import booking_features, fit_and_score
 from staylens.plans.star_schema import Star
 from staylens.session import new_run_folder
@@ -36,3 +37,10 @@ def cancellation_propensity(spark: SparkSession, root: str, train_until: str = T
     result.scores.select("booking_id", "p_cancel").write.mode("overwrite").parquet(scores_path)
     result.scores.unpersist()
     return spark.read.parquet(scores_path)
+
+
+def guest_return_propensity(spark: SparkSession, root: str, as_of: str = "2024-07-31") -> DataFrame:
+    """Chance that each past guest stays again in the month after ``as_of``, a month's last day."""
+    path = new_run_folder(spark, "guest_stays") + "/stays"
+    returns.completed_stays(Star(spark, root).clean, as_of).write.parquet(path)
+    return returns.return_propensity(spark.read.parquet(path), as_of)

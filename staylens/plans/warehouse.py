@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import dates
-from staylens.operators import desk, star
+from staylens.operators import cleaning, desk, star
 from staylens.plans.star_schema import MONTH, STORED_AS, Star, StoredStar, star_sql
 from staylens.session import new_run_folder
 from staylens.sources.sinks import write_curated
@@ -78,6 +78,41 @@ def desk_csv_intake(spark: SparkSession, root: str) -> DataFrame:
     return loaded.unionByName(spark.read.parquet(f"{folder}/quarantine").drop("line"), allowMissingColumns=True)
 
 
+def desk_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Add stays typed at front desks during outages to the nightly fact.
+
+    A line counts if the booking log lacks its reservation and it keeps the rules of clean
+    bookings; desks write no channel and no booking date.  Of lines that share a reservation
+    the last counts.  The fact with these stays is stored, and lines that do not count are
+    quarantined.  Returns the nights that gained a stay.
+    """
+    raw = Star(spark, root).raw
+    folder = new_run_folder(spark, "desk_backfill")
+    lines = desk.parse_desk_lines(read_table(spark, root, "desk_lines")).where("reason is null and booking_id is not null")
+    place = F.struct("file_name", "line_no")
+    last = lines.groupBy("booking_id").agg(F.max_by(F.struct(*(c for c in lines.columns if c != "booking_id")), place).alias("l"))
+    typed = (last.select("booking_id", "l.*").drop("reason")
+             .withColumns({"channel": F.lit(None).cast("string"), "booking_date": F.col("check_in_date"),
+                           "realized_amount": F.col("booked_amount")}))
+    known = raw.bookings.select("booking_id", F.lit(True).alias("known")).distinct()
+    checked = (cleaning.validate_bookings(cleaning.normalize_bookings(typed), raw.hotels, raw.room_types, raw.channels)
+               .join(known, "booking_id", "left"))
+    broken = F.size(F.array_remove("reasons", "unknown_channel")) > 0
+    checked.withColumn("accepted", ~broken & F.col("nights").isNotNull() & F.col("known").isNull()).write.parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    checked.where("not accepted").select("file_name", "line_no", "booking_id", "line", "reasons", "known").write.parquet(
+        f"{folder}/quarantine")
+    added = star.nightly_sales(checked.where("accepted")).select(
+        *star.DAILY_KEY, F.col("occupied").alias("desk_rooms"), F.col("room_revenue").alias("desk_revenue"))
+    rooms, revenue = F.coalesce("desk_rooms", F.lit(0)), F.coalesce("desk_revenue", F.lit(0).cast("decimal(28,2)"))
+    both = (Star(spark, root).daily.join(added, star.DAILY_KEY, "left")
+            .withColumns({"occupied": F.col("occupied") + rooms, "room_revenue": (F.col("room_revenue") + revenue).cast("decimal(28,2)")})
+            .withColumn("overbooked", F.col("occupied") > F.col("capacity")))
+    both.write.parquet(f"{folder}/daily")
+    return spark.read.parquet(f"{folder}/daily").where("desk_rooms > 0").select(
+        *star.DAILY_KEY, "capacity", "desk_rooms", "desk_revenue", "occupied", "room_revenue", "overbooked")
+
+
 # Reference SQL (DuckDB) stating what the load reports.
 STAR_SCHEMA_LOAD_SQL = star_sql("""
 days AS (SELECT try_strptime(trim(day_text), '%d-%b-%y')::DATE AS d FROM calendar_days)
