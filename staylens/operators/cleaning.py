@@ -44,11 +44,6 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
     return latest.select(*keys, "_v.*")
 
 
-def dedupe(df: DataFrame, key: str | Sequence[str], order_by: str) -> DataFrame:
-    """Keep one row per key, the latest by ``order_by``."""
-    return latest_per_key(df, key, order_by)
-
-
 def normalize_bookings(df: DataFrame) -> DataFrame:
     """Normalize labels of booking versions and add ``nights``.
 

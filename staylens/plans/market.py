@@ -27,7 +27,7 @@ def market_share(spark: SparkSession, root: str) -> DataFrame:
     chain = (s.with_hotel(s.daily_by_property_month(), "city").groupBy("city", "month_start")
              .agg(F.sum("occupied").alias("chain_sold"), F.sum("available").alias("chain_rooms")))
     rivals = (read_table(spark, root, "market_nights").where("capacity >= 0 and rooms_sold >= 0")
-              .select("competitor_id", "city", "stay_date", "capacity", "rooms_sold").distinct()
+              .distinct()
               .groupBy(F.lower(F.trim("city")).alias("place"), dates.month_start(F.col("stay_date")).alias("month_start"))
               .agg(F.sum("rooms_sold").alias("sold"), F.sum("capacity").alias("rooms")))
     both = (chain.withColumn("place", F.lower("city")).join(rivals, ["place", "month_start"], "left")
