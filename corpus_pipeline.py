@@ -17,32 +17,45 @@ from staylens.llm.storage import RunTables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or far from every language of the labelled ones."""
+    """Drop documents without text, without a letter or far from every language of the labelled ones.
+
+    Without any labelled document no language is known, and none stays.
+    """
     model = language.fit_languages(spark, docs)
-    verdict = language.predict_language(spark, model, F.col("text"))
-    return docs.withColumn("verdict", verdict).where("verdict.accepted").select(docs.columns)
+    return docs.where(language.predict_language(spark, model, F.col("text"))["accepted"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages an earlier document has, and documents of which nothing is left."""
-    left = line_chunks.remove_repeated_passages(spark, docs)
-    emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
-    return left.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Remove passages an earlier document has, and documents without any text left.
+
+    Rows that share an id count as one document, and rows without an id keep their text.
+    """
+    left = line_chunks.remove_repeated_passages(spark, docs, removed=None)
+    return left.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(spark, docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Rows are told apart by id and text, so of repeated rows one stays, rows that merely share
+    an id are compared like any others, and null ids are allowed.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), "text")
+    kept = near_duplicates.near_duplicates(spark, keyed, doc_id="key").where("kept").select("key").distinct()
+    one = keyed.select("row", "key").join(kept, "key", "left_semi").dropDuplicates(["key"])
+    return one.select(*(F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources and thin out large ones, in random order."""
+    """Repeat documents of small sources and thin out large ones, in random order.
+
+    Documents without a source are a source of their own, and repeated rows share their fate.
+    """
     return mixing.mix_sources(spark, docs, copy=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2048 tokens."""
+    """Tokenize the documents and pack them into sequences of 2048 tokens; every row counts."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(spark, docs, tokenizer)
 
