@@ -94,8 +94,7 @@ def histories(stream: DataFrame) -> DataFrame:
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of booking histories; the longest one of a booking is the newest."""
-    schema = T.StructType([T.StructField("booking_id", T.StringType()), T.StructField("known", T.IntegerType()),
-                           T.StructField("versions", T._parse_datatype_string(HISTORY))])
+    schema = T.StructType.fromDDL(f"booking_id string, known int, versions {HISTORY}")
     return KeyedTable(spark, path, schema, "booking_id", "known")
 
 
