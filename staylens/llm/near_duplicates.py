@@ -11,12 +11,13 @@
    documents, however large a region is, and a large group of near copies links
    through its hubs instead of through all its pairs.
 3. A few bits of the signatures drop candidates that are far from similar enough; the rest are
-   confirmed on the full shingle sets.
+   confirmed on the full shingle sets.  A link lost here is found again in the last step.
 4. Confirmed links are joined into components.
 5. An exact join finds the links that are still missing between components.  All
    shingles have one common order, rare ones first.  Two sets that are similar enough
-   share a shingle among the first few of each, so only documents that meet there, and
-   are not in one component yet, are compared.
+   share a shingle among the first few of each, and enough shingles are left in both from
+   the first shared one on.  So only documents that meet at such places, and are not in one
+   component yet, are compared.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ SIGNATURE = TREES * DEPTH
 # 0.04; a candidate is dropped only if it lies this far below the threshold.
 MARGIN = 0.2
 # Shingles are counted by this many bits of their hash.  The counts only order them.
-COUNTED_BITS = 20
+COUNTED_BITS = 24
+COUNTED_AT_ONCE = 1 << 16
 SKETCH = ("n_shingles long, set_high long, set_low long, regions array<long>, signature binary, bits binary, "
           "rare array<long>")
 
@@ -69,33 +71,53 @@ def _prefixes(signatures: np.ndarray) -> np.ndarray:
     return np.stack(keys[LEAST_DEPTH - 1:], axis=2).view(np.int64)
 
 
-def _shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """In how many texts shingles occur, added up by the first bits of their hashes."""
+def _commonness(docs: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are, by the first bits of their hashes, on a logarithmic scale from 0 to 255.
+
+    A task counts into one array of bytes, where 255 also stands for more, and sends it in
+    compressed pieces; pieces are added up as they arrive.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        total = np.zeros(1 << COUNTED_BITS, np.uint8)
         for batch in batches:
             for _, texts in textspans.blocks(batch.column(0)):
                 _, h = textspans.shingles(textspans.words(texts, fold_case=True), size)
-                np.add.at(total, _slots(h), 1)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+                slots, n = np.unique(_slots(h), return_counts=True)
+                total[slots] = np.minimum(total[slots] + n, 255)
+        pieces = total.reshape(-1, COUNTED_AT_ONCE)
+        used = np.flatnonzero(pieces.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array([pa.compress(pieces[k].tobytes(), "zstd", asbytes=True) for k in used], pa.binary())],
+            ["piece", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = np.frombuffer(pa.decompress(counts, COUNTED_AT_ONCE, "zstd"), np.uint8)
+                sums[piece] = sums.get(piece, np.float32(0)) + found.astype(np.float32)
+        scaled = [np.minimum(8 * np.log2(1 + n), 255).astype(np.uint8).tobytes() for n in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(scaled, pa.binary())],
+                                         ["piece", "counts"])
 
-    sums = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNTED_BITS, np.int64)
-    counts[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-    return counts
+    kind = "piece long, counts binary"
+    sums = docs.select("text").mapInArrow(count, kind).repartition("piece").mapInArrow(add, kind).toArrow()
+    out = np.zeros(((1 << COUNTED_BITS) // COUNTED_AT_ONCE, COUNTED_AT_ONCE), np.uint8)
+    for piece, counts in zip(sums["piece"].to_pylist(), sums["counts"].to_pylist()):
+        out[piece] = np.frombuffer(counts, np.uint8)
+    return out.ravel()
 
 
 def _slots(h: np.ndarray) -> np.ndarray:
     return (h >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
 
 
-def _rarest(owner: np.ndarray, h: np.ndarray, n: np.ndarray, counts: np.ndarray, percent: int) -> pa.Array:
+def _rarest(owner: np.ndarray, h: np.ndarray, n: np.ndarray, common: np.ndarray, percent: int) -> pa.Array:
     """The first shingles of each set in the common order: all but as many as a similar set must share, and one.
 
     Sets so small that one more shingle makes them too different have none.
     """
-    order = np.lexsort((h, counts[_slots(h)], owner))
+    order = np.lexsort((h, common[_slots(h)], owner))
     wanted = np.where(100 * n >= percent * (n + 1), n + (-percent * n // 100) + 1, 0)
     place = np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n)
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(wanted)]), pa.int32()),
@@ -205,21 +227,23 @@ def _candidates(run: RunTables, classes: DataFrame) -> DataFrame:
 
 def _apart(run: RunTables, sketches: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents in different components that share one of their rarest shingles."""
-    places = sketches.select("doc", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
+    places = sketches.select("doc", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("before", "shingle"))
     shared = run.store(places.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
                        .where("low < high").select("shingle"), "shared")
     members = run.store(perhaps_among(places, shared, "shingle").join(classes.select("doc"), "doc", "left_semi")
                         .join(found, F.col("doc") == F.col("node"), "left")
-                        .select("shingle", "doc", "n", F.coalesce("component", "doc").alias("component")), "members")
+                        .select("shingle", "doc", "n", (F.col("n") - F.col("before")).alias("rest"),
+                                F.coalesce("component", "doc").alias("component")), "members")
     # Of two components at a shingle, one at least is not its largest.
     largest = (members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
                .groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("k"))
                .where("k > 1").select("shingle", F.col("top.component").alias("largest")))
     meeting = run.store(members.join(largest, "shingle"), "meeting")
-    other = meeting.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc", "n", "component")))
+    other = meeting.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc", "n", "rest", "component")))
+    # At the first shingle two sets share, what is left of each must hold all they have in common.
+    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n"))
     return (meeting.where("component <> largest").join(other, "shingle")
-            .where((F.col("component") != F.col("other_component"))
-                   & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
+            .where((F.col("component") != F.col("other_component")) & enough)
             .select(F.greatest("doc", "other_doc").alias("a"), F.least("doc", "other_doc").alias("b")).distinct())
 
 
@@ -237,8 +261,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     ship_package(spark)
     run = RunTables(spark, "near-duplicates")
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    counts = spark.sparkContext.broadcast(_shingle_counts(docs, shingle_words))
-    sketch = _sketcher(shingle_words, similarity_percent, counts)
+    common = spark.sparkContext.broadcast(_commonness(docs, shingle_words))
+    sketch = _sketcher(shingle_words, similarity_percent, common)
     sketches = run.store(docs.select("doc", sketch("text").alias("s")).select("doc", "s.*"), "sketches")
     same_set = ["n_shingles", "set_high", "set_low"]
     groups = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc").alias("least"))
@@ -247,13 +271,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     bits = sketches.select("doc", "bits")
     close = F.arrow_udf(_estimates, "double")("one", "other") >= similarity_percent / 100 - MARGIN
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
+    def perhaps_similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(bits.select(F.col("doc").alias("a"), F.col("bits").alias("one")), "a")
+                .join(bits.select(F.col("doc").alias("b"), F.col("bits").alias("other")), "b")
+                .where(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+    def links(likely: DataFrame) -> DataFrame:
         """The pairs that are similar enough."""
-        likely = run.store(
-            run.store(pairs, f"{name}_pairs")
-            .join(bits.select(F.col("doc").alias("a"), F.col("bits").alias("one")), "a")
-            .join(bits.select(F.col("doc").alias("b"), F.col("bits").alias("other")), "b")
-            .where(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name)
         texts = perhaps_among(docs, likely.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
         return (likely.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("one")), "a")
                 .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("other")), "b")
@@ -262,8 +286,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     # A document that shares its id with others may stand for several sets.
     copies = (sketches.where("n_shingles > 0").join(groups, same_set).where("doc <> least")
               .select(F.col("doc").alias("a"), F.col("least").alias("b")))
-    found = connected_components(spark, links(_candidates(run, classes), "near_hubs").union(copies))
-    missing = links(_apart(run, sketches, classes, found, similarity_percent), "apart")
+    near_hubs = run.store(perhaps_similar(run.store(_candidates(run, classes), "hub_pairs")), "near_hubs")
+    found = connected_components(spark, links(near_hubs).union(copies))
+    missing = links(run.store(_apart(run, sketches, classes, found, similarity_percent), "apart"))
     found = connected_components(spark, found.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                  .union(missing))
     component = F.coalesce("component", "doc")
