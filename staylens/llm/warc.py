@@ -10,9 +10,11 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.storage import RunTables
@@ -28,17 +30,18 @@ LEVELS = 3
 def write_warc(records: DataFrame, path: str, segments: int, compression: str = "gzip") -> None:
     """Write ``record_id, uri, payload`` (strings) as a WARC archive of ``segments`` files.
 
-    A record goes to a segment by the hash of its id, and a segment is sorted by id, so
-    equal records give equal files.  Null payloads are empty; null URIs are left out.
+    A record goes to a segment by the hash of its id, and a segment is sorted by id and
+    content, so equal records give equal files, also where ids repeat.  Null payloads are
+    empty, null ids are written as empty ones, and null URIs are left out.
     """
-    payload = F.coalesce("payload", F.lit(""))
+    payload, name = F.coalesce("payload", F.lit("")), F.coalesce("record_id", F.lit(""))
     header = F.concat_ws(
-        "\r\n", F.lit("WARC/1.0"), F.lit("WARC-Type: resource"), F.concat(F.lit("WARC-Record-ID: <urn:record:"), "record_id", F.lit(">")),
+        "\r\n", F.lit("WARC/1.0"), F.lit("WARC-Type: resource"), F.concat(F.lit("WARC-Record-ID: <urn:record:"), name, F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), "uri"), F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.octet_length(payload).cast("string")))
-    (records.select(F.pmod(F.xxhash64("record_id"), F.lit(segments)).alias("segment"), "record_id",
+    (records.select(F.pmod(F.xxhash64(name), F.lit(segments)).alias("segment"), name.alias("record_id"),
                     F.concat(header, F.lit(BREAK), payload).alias("value"))
-     .repartition(segments, "segment").sortWithinPartitions("segment", "record_id").drop("record_id")
+     .repartition(segments, "segment").sortWithinPartitions("segment", "record_id", F.xxhash64("value")).drop("record_id")
      .write.partitionBy("segment").option("lineSep", BREAK).option("compression", compression).text(path))
 
 
@@ -122,12 +125,23 @@ def merkle_tree(records: DataFrame) -> DataFrame:
     return tree
 
 
+def _numbered(records: DataFrame, *keys: str) -> DataFrame:
+    """Number the records that agree in ``keys`` by their offsets."""
+    return records.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy("at")))
+
+
+def _same(*columns: str) -> Column:
+    """Whether ``s`` and ``t`` agree in all columns, nulls included."""
+    return reduce(and_, (F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in columns))
+
+
 def audit_replicas(spark: SparkSession, original: str, replica: str) -> DataFrame:
     """Records in which ``replica`` differs from ``original``, both archives' paths.
 
     Returns ``segment, record_id, finding`` (changed, missing or extra), and the record's
     offset and length in both.  A record that only moved because another one before it
-    changed its length is sound.
+    changed its length is sound.  Of records that share an id, those with equal content are
+    matched first and the others in their order.
     """
     run = RunTables(spark, "warc-audit")
     records = [run.store(fixity_records(spark, path), name) for name, path in (("original", original), ("replica", replica))]
@@ -148,12 +162,15 @@ def audit_replicas(spark: SparkSession, original: str, replica: str) -> DataFram
         branches = run.store(differing(level, branches), f"level{level}")
     suspects = [r.withColumn("branch", F.floor(F.col("at") / RANGE_BYTES)).join(
         branches, ["segment", "branch"], "left_semi").drop("branch") for r in records]
-    one, other = (s.select("segment", "record_id", *(F.col(c).alias(f"{side}_{c}") for c in ("at", "length", "digest")))
-                  for side, s in zip(("original", "replica"), suspects))
+    numbered = [run.store(_numbered(s, "segment", "record_id", "digest"), f"suspects{k}") for k, s in enumerate(suspects)]
+    unmatched = [_numbered(s.alias("s").join(t.alias("t"), _same("segment", "record_id", "digest", "number"), "left_anti"),
+                           "segment", "record_id") for s, t in (numbered, numbered[::-1])]
+    one, other = (s.select("segment", "record_id", "number",
+                           *(F.col(c).alias(f"{side}_{c}") for c in ("at", "length", "digest")))
+                  for side, s in zip(("original", "replica"), unmatched))
     finding = (F.when(F.col("replica_digest").isNull(), "missing").when(F.col("original_digest").isNull(), "extra")
                .otherwise("changed"))
-    return (one.join(other, (one.segment == other.segment) & one.record_id.eqNullSafe(other.record_id), "full")
-            .where(~F.col("original_digest").eqNullSafe(F.col("replica_digest")))
-            .select(F.coalesce(one.segment, other.segment).alias("segment"),
-                    F.coalesce(one.record_id, other.record_id).alias("record_id"), finding.alias("finding"),
+    return (one.alias("s").join(other.alias("t"), _same("segment", "record_id", "number"), "full")
+            .select(F.coalesce("s.segment", "t.segment").alias("segment"),
+                    F.coalesce("s.record_id", "t.record_id").alias("record_id"), finding.alias("finding"),
                     "original_at", "original_length", "replica_at", "replica_length"))

@@ -73,3 +73,23 @@ def test_audit_finds_damaged_records(spark, tmp_path):
     found = warc.audit_replicas(spark, str(tmp_path / "a"), str(tmp_path / "b")).collect()
     assert {(r.record_id, r.finding) for r in found} == {("5", "changed"), ("11", "missing"), ("new", "extra")}
     assert warc.audit_replicas(spark, str(tmp_path / "a"), str(tmp_path / "same")).isEmpty()
+
+
+def test_audit_tells_records_with_the_same_id_apart(spark, tmp_path):
+    # Made-up pages; several share an id, two are equal throughout, and some have no id.
+    pages = [("a", "u", text) for text in ("one", "two", "three", "three")] + [(None, "u", "x"), (None, "u", "y"), ("b", "u", "z")]
+    damaged = [("a", "u", text) for text in ("one", "tw0", "three")] + [(None, "u", "y"), (None, "u", "x"), ("b", "u", "z")]
+    schema = "record_id string, uri string, payload string"
+    for name, rows in (("a", pages), ("b", damaged), ("same", pages[::-1])):
+        warc.write_warc(spark.createDataFrame(rows, schema), str(tmp_path / name), 2)
+    found = warc.audit_replicas(spark, str(tmp_path / "a"), str(tmp_path / "b")).collect()
+    assert sorted((r.record_id, r.finding) for r in found) == [("a", "changed"), ("a", "missing")]
+    assert warc.audit_replicas(spark, str(tmp_path / "a"), str(tmp_path / "same")).isEmpty()
+
+
+def test_audit_of_an_empty_archive(spark, tmp_path):
+    schema = "record_id string, uri string, payload string"
+    warc.write_warc(spark.createDataFrame([("a", "u", "x")], schema), str(tmp_path / "full"), 2)
+    none = spark.createDataFrame([], "segment long, at long, length long, record_id string, digest string")
+    assert warc.merkle_tree(none).isEmpty()
+    assert warc.audit_replicas(spark, str(tmp_path / "full"), str(tmp_path / "full")).isEmpty()
