@@ -228,8 +228,11 @@ def _candidates(run: RunTables, classes: DataFrame) -> DataFrame:
 def _apart(run: RunTables, sketches: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents in different components that share one of their rarest shingles."""
     places = sketches.select("doc", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("before", "shingle"))
-    shared = run.store(places.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-                       .where("low < high").select("shingle"), "shared")
+    # The smaller of two similar sets has their first shared shingle early enough for a set of its own size.
+    early = (100 + percent) * (F.col("n") - F.col("before")) >= 2 * percent * F.col("n")
+    shared = run.store(places.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high"),
+                                                     F.max(early).alias("early"))
+                       .where("low < high and early").select("shingle"), "shared")
     members = run.store(perhaps_among(places, shared, "shingle").join(classes.select("doc"), "doc", "left_semi")
                         .join(found, F.col("doc") == F.col("node"), "left")
                         .select("shingle", "doc", "n", (F.col("n") - F.col("before")).alias("rest"),
