@@ -15,6 +15,9 @@ from staylens.session import new_run_folder
 from staylens.sources.files import path_exists
 from staylens.sources.sinks import write_curated
 
+# Stored tables and the column that is filled in each of their rows.
+KEYS = {"versions": "booking_id", "bookings": "property_id", "nights": "property_id"}
+
 
 def _months(day_from: Column, day_to: Column) -> Column:
     return F.sequence(dates.month_start(day_from), dates.month_start(day_to), F.expr("interval 1 month"))
@@ -41,19 +44,19 @@ class CubeStore:
 
     def _read(self, table: str) -> DataFrame:
         # A row without a key only keeps an emptied month in place.
-        key = "booking_id" if table == "versions" else "property_id"
-        return self._spark.read.parquet(f"{self._path}/{table}").where(F.col(key).isNotNull())
+        return self._spark.read.parquet(f"{self._path}/{table}").where(F.col(KEYS[table]).isNotNull())
 
     def _replace(self, df: DataFrame, table: str, months: list[dt.date]) -> None:
         """Replace exactly these months of a table; all others keep their files.
 
         The rows are stored elsewhere first, because they may come from the files they replace.
+        Each month is divided by key, so that several tasks share the rows of a large one.
         """
         scratch = f"{new_run_folder(self._spark, 'cube_months')}/{table}"
         df.write.parquet(scratch)
         places = self._spark.createDataFrame([(m,) for m in months], f"{MONTH} date")
         write_curated(self._spark.read.parquet(scratch).unionByName(places, allowMissingColumns=True),
-                      f"{self._path}/{table}", [MONTH])
+                      f"{self._path}/{table}", [MONTH], [KEYS[table]])
 
     def load(self, rows: DataFrame) -> list[dt.date]:
         """Take in rows of the change log and return the months computed anew.

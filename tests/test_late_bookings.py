@@ -58,6 +58,22 @@ def test_only_touched_months_are_computed_again(spark, tmp_path):
     assert _files(tmp_path / "store") == after
 
 
+def test_a_large_month_is_stored_by_several_tasks(spark, tmp_path):
+    rows = [booking(f"m{k:03}", 1, "STD", k, "2022-06-01", "2022-07-10", "2022-07-12", "agent", "stayed", None, 60, 60)
+            for k in range(400)]
+    folder = fixtures.write_folder(spark, str(tmp_path / "data"), bookings=rows)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        cube_store.CubeStore(spark, folder, str(tmp_path / "store")).load(fixtures.frame(spark, "bookings", rows))
+    finally:
+        spark.conf.set(joined, before)
+    stored = spark.read.parquet(str(tmp_path / "store" / "versions")).where("booking_id is not null")
+    parts = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(parts) == 400 and max(parts) <= 200
+
+
 def test_a_month_that_loses_its_last_booking_is_emptied(spark, tmp_path):
     june = booking("j1", 2, "STD", 8, "2022-06-01", "2022-06-10", "2022-06-12", "agent", "stayed", None, 60, 60)
     moved = booking("j1", 2, "STD", 8, "2022-06-01", "2022-07-29", "2022-07-30", "agent", "stayed", None, 60, 60,
