@@ -99,15 +99,8 @@ def booking_pace_curve(bookings: DataFrame, max_days: int = 120) -> DataFrame:
                  .withColumn("share", ratio(F.col("on_books"), F.col("total"))).drop("total")
 
 
-def overlapping_stays(clean: DataFrame) -> DataFrame:
-    """Stays that share a night with another stay of the same guest, and with how many.
-
-    A sweep over each guest's arrivals and departures in order of date: a stay overlaps all
-    that began before it ends, except those that had ended when it began.  The cost grows
-    with the number of stays, not of pairs or nights.
-    """
-    stays = clean.where("status = 'stayed' and guest_id is not null").select(
-        "booking_id", "guest_id", "property_id", "check_in_date", "check_out_date")
+def _overlaps_by_sweep(stays: DataFrame) -> DataFrame:
+    """Overlaps by a sweep over each guest's arrivals and departures in order of date."""
     # On the same day, departures come first.
     events = stays.withColumn("arrival", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
         "day", F.when(F.col("arrival") == 1, F.col("check_in_date")).otherwise(F.col("check_out_date")))
@@ -116,6 +109,47 @@ def overlapping_stays(clean: DataFrame) -> DataFrame:
         sweep = Window.partitionBy(*who).orderBy("day", "arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         began, ended = F.sum("arrival").over(sweep), F.sum(1 - F.col("arrival")).over(sweep)
         return F.when(F.col("arrival") == 1, -ended).otherwise(began)
-    counted = (events.withColumns({"all": others("guest_id"), "here": others("guest_id", "property_id")})
-               .groupBy(*stays.columns).agg((F.sum("all") - 1).alias("overlaps"), (F.sum("all") - F.sum("here")).alias("elsewhere")))
-    return counted.where("overlaps > 0")
+    return (events.withColumns({"all": others("guest_id"), "here": others("guest_id", "property_id")})
+            .groupBy(*stays.columns).agg((F.sum("all") - 1).alias("overlaps"), (F.sum("all") - F.sum("here")).alias("elsewhere")))
+
+
+def _running_counts(days: DataFrame, *who: str) -> DataFrame:
+    """Per day with an arrival or departure: stays that ``began`` before it and those that had ``ended`` by it."""
+    sweep = Window.partitionBy(*who).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = days.groupBy(*who, "day").agg(F.sum("began").alias("began"), F.sum("ended").alias("ended"))
+    return daily.select(*who, "day", (F.sum("began").over(sweep) - F.col("began")).alias("began"),
+                        F.sum("ended").over(sweep).alias("ended"))
+
+
+def _overlaps_by_day(stays: DataFrame) -> DataFrame:
+    """Overlaps from running counts with a row per day; the stays themselves are spread over tasks by day."""
+    days = (stays.withColumn("arrival", F.explode(F.array(F.lit(1), F.lit(0))))
+            .groupBy("guest_id", "property_id",
+                     F.when(F.col("arrival") == 1, F.col("check_in_date")).otherwise(F.col("check_out_date")).alias("day"))
+            .agg(F.sum("arrival").alias("began"), F.sum(1 - F.col("arrival")).alias("ended")))
+    anywhere = _running_counts(days, "guest_id").withColumnsRenamed({"began": "all_began", "ended": "all_ended"})
+    counts = _running_counts(days, "guest_id", "property_id").join(anywhere, ["guest_id", "day"])
+    place = ["guest_id", "property_id"]
+    at_end = counts.select(*place, F.col("day").alias("check_out_date"), "began", "all_began")
+    at_start = counts.select(*place, F.col("day").alias("check_in_date"), "ended", "all_ended")
+    overlaps = F.col("all_began") - F.col("all_ended")
+    return (stays.join(at_end, [*place, "check_out_date"]).join(at_start, [*place, "check_in_date"])
+            .select(*stays.columns, (overlaps - 1).alias("overlaps"),
+                    (overlaps - F.col("began") + F.col("ended")).alias("elsewhere")))
+
+
+def overlapping_stays(clean: DataFrame, frequent: int = 10_000) -> DataFrame:
+    """Stays that share a night with another stay of the same guest, and with how many.
+
+    A stay overlaps all that began before it ends, except those that had ended when it began.
+    The cost grows with the number of stays, not of pairs or nights.  A guest with more than
+    ``frequent`` stays is too much for one task, so theirs are counted by day.  ``clean`` is
+    read several times, so it should be a stored table.
+    """
+    stays = clean.where("status = 'stayed' and guest_id is not null").select(
+        "booking_id", "guest_id", "property_id", "check_in_date", "check_out_date")
+    # At most one guest in ``frequent`` stays, so the list is short.
+    many = F.broadcast(stays.groupBy("guest_id").count().where(F.col("count") > frequent).select("guest_id"))
+    counted = (_overlaps_by_sweep(stays.join(many, "guest_id", "left_anti"))
+               .unionByName(_overlaps_by_day(stays.join(many, "guest_id", "left_semi"))))
+    return counted.where("overlaps > 0").select(*stays.columns, "overlaps", "elsewhere")
