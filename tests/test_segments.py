@@ -32,3 +32,26 @@ def test_few_and_no_guests(spark):
     found = {r.guest_id: r.segment for r in segments.segment_guests(habits).collect()}
     assert found == {1: 1, 2: 2, 3: 2}
     assert segments.segment_guests(habits.where("false")).isEmpty()
+
+
+def test_search_sees_similar_guests_as_one_point(spark, monkeypatch):
+    # Made-up guests, each with another spend.
+    habits = spark.range(4000).selectExpr("id as guest_id", "1 + id % 3 as stays", "1000 + id as spend", "id % 2 * 1.0D as ota_share")
+    seen, fit = [], segments.KMeans.fit
+
+    def counted(self, points, params=None):
+        seen.append(points.selectExpr("count(*) as points", "sum(_weight) as guests").first())
+        return fit(self, points, params)
+
+    monkeypatch.setattr(segments.KMeans, "fit", counted)
+    rows = segments.segment_guests(habits).collect()
+    assert len(rows) == 4000 and {r.segment for r in rows} == {1, 2, 3, 4, 5}
+    assert seen and all(s.guests == 4000 and s.points < 2000 for s in seen)
+
+
+def test_guests_that_differ_little_beside_a_distant_one(spark):
+    # Made-up guests; the spread comes from the first one, who spends next to nothing.
+    habits = spark.createDataFrame([(0, 1, 1, 0.0)] + [(i, 1, 1_000_000 + 5_000 * i, 0.0) for i in range(1, 5)],
+                                   "guest_id long, stays long, spend long, ota_share double")
+    found = {r.guest_id: r.segment for r in segments.segment_guests(habits).collect()}
+    assert found == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
