@@ -20,9 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import spread_join
+from staylens.operators.joins import bounded_broadcast, spread_join
 
 CATEGORICAL = ["room_id", "channel", "channel_type", "city", "category", "check_in_dow"]
+# Columns of a clean booking, with its channel's type, that the features are made from.
+USED = ["booking_id", "guest_id", "property_id", "room_id", "channel", "channel_type", "booking_date", "check_in_date",
+        "nights", "booked_amount", "status"]
 NUMERIC = ["lead_days", "nights", "log_nightly_price", "prior_bookings", "has_guest"]
 
 
@@ -59,15 +62,16 @@ def booking_features(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
-                         handleInvalid="keep")]
+    """Encoding of the categories as one vector, then all features, then the regression."""
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                        handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                         outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL],
-                          outputCol="features")
+    categories = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="categories")
+    vec = VectorAssembler(inputCols=[*NUMERIC, "categories"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=50)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, categories, vec, lr])
 
 
 @dataclass
@@ -84,21 +88,29 @@ def fit_and_score(features: DataFrame, train_until: str, score_from: str,
     """Fit on check-ins up to ``train_until`` and score check-ins in
     [``score_from``, ``score_to``]; report area under ROC and calibration.
 
-    ``scores`` of the result is cached; unpersist it when done."""
+    Reservations share few combinations of categories, so each combination is encoded once
+    and joined to its reservations.  ``features`` is read several times, so it should be a
+    stored table.  ``scores`` of the result holds ``booking_id``, ``label`` and ``p_cancel``;
+    it is cached, unpersist it when done."""
     day = F.col("check_in_date")
-    train = features.filter(day <= F.to_date(F.lit(train_until)))
-    scored_set = features.filter(day.between(F.to_date(F.lit(score_from)),
-                                             F.to_date(F.lit(score_to))))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = propensity_pipeline().fit(train)
-    finally:
-        train.unpersist()
-    pred = (model.transform(scored_set)
-            .withColumn("p_cancel", vector_to_array("probability")[1])
+    in_training = day <= F.to_date(F.lit(train_until))
+    *encoders, assembler, regression = propensity_pipeline().getStages()
+    combinations = features.groupBy(*CATEGORICAL).agg(F.max(in_training).alias("trained")).persist()
+    encoding = Pipeline(stages=encoders).fit(combinations.filter("trained"))
+    codes = encoding.transform(combinations).select(*CATEGORICAL, "categories")
+    encoded = assembler.transform(features.join(bounded_broadcast(codes), CATEGORICAL))
+
+    fitted = regression.fit(encoded.filter(in_training).select("label", "features"))
+    # Encoded features take many times the room of a score, so they are not cached.
+    pred = (fitted.transform(encoded.filter(day.between(F.to_date(F.lit(score_from)),
+                                                        F.to_date(F.lit(score_to)))))
+            .select("booking_id", "label", vector_to_array("probability")[1].alias("p_cancel"))
             .persist(StorageLevel.MEMORY_AND_DISK))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(pred)
+    # Scores that agree to six decimals are ranked as one, so the ranking does not grow with them.
+    ranked = pred.groupBy(F.round("p_cancel", 6).alias("p_cancel"), "label").agg(F.count("*").alias("n"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_cancel", weightCol="n",
+                                        metricName="areaUnderROC").evaluate(ranked)
     stats = pred.agg(F.avg("p_cancel"), F.avg("label")).first()
-    return PropensityResult(model, pred, auc,
+    combinations.unpersist()
+    return PropensityResult(PipelineModel([*encoding.stages, assembler, fitted]), pred, auc,
                             float(stats[0] or 0.0), float(stats[1] or 0.0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import returns
-from staylens.operators.propensity import booking_features, fit_and_score
+from staylens.operators.propensity import USED, booking_features, fit_and_score
 from staylens.plans.star_schema import Star
 from staylens.session import new_run_folder
 
@@ -23,8 +23,9 @@ def cancellation_propensity(spark: SparkSession, root: str, train_until: str = T
     share) are written beside it.
     """
     out = new_run_folder(spark, "cancellation_model")
-    s = Star(spark, root).staged("clean")
-    booking_features(s.clean_with_channels(), s.hotels).write.mode("overwrite").parquet(f"{out}/features")
+    s = Star(spark, root)
+    s.clean_with_channels().select(*USED).write.parquet(f"{out}/bookings")
+    booking_features(spark.read.parquet(f"{out}/bookings"), s.hotels).write.parquet(f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     result = fit_and_score(feats, train_until, score_from, score_to)
     result.model.write().overwrite().save(f"{out}/model")
