@@ -44,12 +44,14 @@ def test_search_sees_similar_guests_as_one_point(spark, monkeypatch):
         return fit(self, points, params)
 
     monkeypatch.setattr(segments.KMeans, "fit", counted)
+    monkeypatch.setattr(segments, "EXACT_GUESTS", 1000)
     rows = segments.segment_guests(habits).collect()
     assert len(rows) == 4000 and {r.segment for r in rows} == {1, 2, 3, 4, 5}
     assert seen and all(s.guests == 4000 and s.points < 2000 for s in seen)
 
 
-def test_guests_that_differ_little_beside_a_distant_one(spark):
+def test_guests_that_differ_little_beside_a_distant_one(spark, monkeypatch):
+    monkeypatch.setattr(segments, "EXACT_GUESTS", 0)
     # Made-up guests; the spread comes from the first one, who spends next to nothing.
     habits = spark.createDataFrame([(0, 1, 1, 0.0)] + [(i, 1, 1_000_000 + 5_000 * i, 0.0) for i in range(1, 5)],
                                    "guest_id long, stays long, spend long, ota_share double")
