@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from staylens.llm import repeated_bytes
-from staylens.llm.suffix_arrays import suffix_array
+from staylens.llm.suffix_arrays import sort_suffixes, suffix_array
 
 
 def test_suffix_arrays_match_sorting():
@@ -18,6 +18,17 @@ def test_suffix_arrays_match_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+@pytest.mark.parametrize("depth", [1, 5, 7, 8, 20, 30])
+def test_suffixes_are_sorted_no_further_than_asked(depth):
+    draw = random.Random(depth)
+    for text in [bytes(draw.choices(b"ab\x00", k=60)) * draw.randint(1, 3) for _ in range(200)]:
+        order, rank = sort_suffixes(text, depth)
+        heads = [text[i:i + depth] for i in range(len(text))]
+        assert sorted(order.tolist()) == list(range(len(text)))
+        assert [heads[i] for i in order] == sorted(heads)
+        assert rank.tolist() == [1 + sum(other < head for other in heads) for head in heads]
+
+
 def _expected(texts, window):
     """Bytes left and removed runs of each text, found by listing every window."""
     seen = Counter(t[k:k + window] for t in texts for k in range(len(t) - window + 1))
