@@ -17,7 +17,8 @@
    shingles have one common order, rare ones first.  Two sets that are similar enough
    share a shingle among the first few of each, and enough shingles are left in both from
    the first shared one on.  So only documents that meet at such places, and are not in one
-   component yet, are compared.
+   component yet, are compared, and of these only pairs whose parities, a few bits for each
+   set, do not prove already that too many shingles differ.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ MARGIN = 0.2
 COUNTED_BITS = 24
 COUNTED_AT_ONCE = 1 << 16
 SKETCH = ("n_shingles long, set_high long, set_low long, regions array<long>, signature binary, bits binary, "
-          "rare array<long>")
+          "rare array<long>, parities binary")
 
 _CONSTANTS = textspans.mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _FLIPS, _FACTORS = _CONSTANTS[:SIGNATURE], _CONSTANTS[SIGNATURE:] | np.uint64(1)
@@ -124,6 +125,29 @@ def _rarest(owner: np.ndarray, h: np.ndarray, n: np.ndarray, common: np.ndarray,
                                     pa.array(h[order][place < np.repeat(wanted, n)].view(np.int64)))
 
 
+def _parities(owner: np.ndarray, h: np.ndarray, n: np.ndarray) -> pa.Array:
+    """Each set's shingles dealt by hash to more counters than it has shingles; of each counter, the last bit."""
+    size = np.maximum(64, 1 << np.frexp(n)[1].astype(np.int64))
+    ends = np.cumsum(size)
+    counter = (ends - size)[owner] + (textspans.mix(h) % size[owner].astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(counter, minlength=size.sum()) % 2 == 1)
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(odd)])
+
+
+def _least_difference(one: bytes, other: bytes) -> int:
+    """How many shingles differ at least between two sets with these parities."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _least_differences(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for one, other in columns:
+        yield pa.array(map(_least_difference, one.to_pylist(), other.to_pylist()), pa.int64())
+
+
 def _sketcher(size: int, percent: int, sent):
     def sketch(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
@@ -149,12 +173,13 @@ def _sketcher(size: int, percent: int, sent):
                 rows.append(pa.StructArray.from_arrays(
                     [pa.array(n), pa.array(digest[0]), pa.array(digest[1]),
                      pa.array(regions, pa.list_(pa.int64())), pa.array(signature, pa.binary()),
-                     pa.array(bits, pa.binary()), _rarest(owner, h, n, sent.value, percent)],
-                    names=["n_shingles", "set_high", "set_low", "regions", "signature", "bits", "rare"]))
+                     pa.array(bits, pa.binary()), _rarest(owner, h, n, sent.value, percent),
+                     _parities(owner, h, n)],
+                    names=["n_shingles", "set_high", "set_low", "regions", "signature", "bits", "rare", "parities"]))
             yield pa.concat_arrays(rows) if rows else pa.array([], pa.struct(
                 [("n_shingles", pa.int64()), ("set_high", pa.int64()), ("set_low", pa.int64()),
                  ("regions", pa.list_(pa.int64())), ("signature", pa.binary()), ("bits", pa.binary()),
-                 ("rare", pa.list_(pa.int64()))]))
+                 ("rare", pa.list_(pa.int64())), ("parities", pa.binary())]))
     return F.arrow_udf(sketch, SKETCH)
 
 
@@ -279,6 +304,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
                 .join(bits.select(F.col("doc").alias("b"), F.col("bits").alias("other")), "b")
                 .where(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
+    def not_too_different(pairs: DataFrame) -> DataFrame:
+        sets = perhaps_among(sketches.select("doc", "n_shingles", "parities"),
+                             pairs.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
+        differing = F.arrow_udf(_least_differences, "long")("one", "other")
+        return (pairs.join(sets.toDF("a", "n", "one"), "a").join(sets.toDF("b", "other_n", "other"), "b")
+                .where((100 + similarity_percent) * differing <= (100 - similarity_percent) * (F.col("n") + F.col("other_n")))
+                .select("a", "b").distinct())
+
     def links(likely: DataFrame) -> DataFrame:
         """The pairs that are similar enough."""
         texts = perhaps_among(docs, likely.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
@@ -291,7 +324,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
               .select(F.col("doc").alias("a"), F.col("least").alias("b")))
     near_hubs = run.store(perhaps_similar(run.store(_candidates(run, classes), "hub_pairs")), "near_hubs")
     found = connected_components(spark, links(near_hubs).union(copies))
-    missing = links(run.store(_apart(run, sketches, classes, found, similarity_percent), "apart"))
+    apart = run.store(_apart(run, sketches, classes, found, similarity_percent), "apart")
+    missing = links(run.store(not_too_different(apart), "perhaps_missing"))
     found = connected_components(spark, found.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                  .union(missing))
     component = F.coalesce("component", "doc")

@@ -95,6 +95,19 @@ def test_near_duplicates_match_all_pairs(spark, docs, size):
         k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_parities_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for n in [1, 5, 63, 64, 300, 5000]:
+        drawn = rng.integers(0, 1 << 63, 3 * n, dtype=np.uint64)
+        sets = [drawn[:n], drawn[n // 9:n + n // 5], drawn[n:]]
+        owner = np.repeat(np.arange(3), [len(s) for s in sets])
+        base, near, far = near_duplicates._parities(owner, np.concatenate(sets), np.bincount(owner)).to_pylist()
+        assert near_duplicates._least_difference(base, base) == 0
+        assert near_duplicates._least_difference(base, near) <= n // 9 + n // 5
+        assert near_duplicates._least_difference(base, far) <= 3 * n
+        assert n < 64 or 180 * near_duplicates._least_difference(base, far) > 20 * 3 * n
+
+
 def test_near_duplicates_inside_a_family_of_similar_texts(spark):
     """Pairs at 0.8 or more among texts that share two thirds of their words with all others."""
     rng = random.Random(8)
